@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import orders, weblogs
+from quarry.plans import orders, retail, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -20,6 +20,16 @@ CASES = {
     "log_frequent_ips": (weblogs.log_frequent_ips, weblogs.LOG_FREQUENT_IPS_SQL),
     "log_top_endpoints": (weblogs.log_top_endpoints, weblogs.LOG_TOP_ENDPOINTS_SQL),
     "log_alert_union": (weblogs.log_alert_union, weblogs.LOG_ALERT_UNION_SQL),
+    "purchase_load": (retail.purchase_load, retail.PURCHASE_LOAD_SQL),
+    "top_daily_spenders": (retail.top_daily_spenders, retail.TOP_DAILY_SPENDERS_SQL),
+    "customer_revenue": (retail.customer_revenue, retail.CUSTOMER_REVENUE_SQL),
+    "top_customer_products": (retail.top_customer_products, retail.TOP_CUSTOMER_PRODUCTS_SQL),
+    "top_products": (retail.top_products, retail.TOP_PRODUCTS_SQL),
+    "top_receipts_by_quantity": (retail.top_receipts_by_quantity, retail.TOP_RECEIPTS_BY_QUANTITY_SQL),
+    "unsold_products": (retail.unsold_products, retail.UNSOLD_PRODUCTS_SQL),
+    "product_name_index": (retail.product_name_index, retail.PRODUCT_NAME_INDEX_SQL),
+    "catalog_import_reconcile": (retail.catalog_import_reconcile, retail.CATALOG_IMPORT_RECONCILE_SQL),
+    "purchase_export_roundtrip": (retail.purchase_export_roundtrip, retail.PURCHASE_EXPORT_ROUNDTRIP_SQL),
 }
 
 
