@@ -157,3 +157,15 @@ def split_by_key(df: DataFrame, weights: Sequence[float], seed: int, names: Sequ
         label = F.when(u < F.lit(edge), F.lit(name)) if label is None else label.when(u < F.lit(edge), F.lit(name))
     label = F.lit(names[-1]) if label is None else label.otherwise(F.lit(names[-1]))
     return tagged.withColumn(col, label).drop("_dup")
+
+
+def lookup_join(df: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner",
+                max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Join ``df`` to a lookup ``table``, broadcasting the table only when it is proven small.
+
+    The table's row count is measured first; above the bound the join is left
+    to a shuffle, where adaptive execution splits skewed keys.
+    """
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and table.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(table), on, how)
+    return df.join(table, on, how)

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import orders, retail, weblogs
+from quarry.plans import books, orders, retail, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -30,6 +30,19 @@ CASES = {
     "product_name_index": (retail.product_name_index, retail.PRODUCT_NAME_INDEX_SQL),
     "catalog_import_reconcile": (retail.catalog_import_reconcile, retail.CATALOG_IMPORT_RECONCILE_SQL),
     "purchase_export_roundtrip": (retail.purchase_export_roundtrip, retail.PURCHASE_EXPORT_ROUNDTRIP_SQL),
+    "word_count": (books.word_count, books.WORD_COUNT_SQL),
+    "word_totals": (books.word_totals, books.WORD_TOTALS_SQL),
+    "regex_match_counts": (books.regex_match_counts, books.REGEX_MATCH_COUNTS_SQL),
+    "top_content_words": (books.top_content_words, books.TOP_CONTENT_WORDS_SQL),
+    "common_words": (books.common_words, books.COMMON_WORDS_SQL),
+    "exclusive_words": (books.exclusive_words, books.EXCLUSIVE_WORDS_SQL),
+    "frequent_prefixed_words": (books.frequent_prefixed_words, books.FREQUENT_PREFIXED_WORDS_SQL),
+    "corpus_statistics": (books.corpus_statistics, books.CORPUS_STATISTICS_SQL),
+    "sentence_length_distribution": (books.sentence_length_distribution, books.SENTENCE_LENGTH_DISTRIBUTION_SQL),
+    "top_long_words": (books.top_long_words, books.TOP_LONG_WORDS_SQL),
+    "line_term_filter_count": (books.line_term_filter_count, books.LINE_TERM_FILTER_COUNT_SQL),
+    "short_line_first_words": (books.short_line_first_words, books.SHORT_LINE_FIRST_WORDS_SQL),
+    "detect_phrases": (books.detect_phrases, books.DETECT_PHRASES_SQL),
 }
 
 
