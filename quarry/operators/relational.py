@@ -167,5 +167,7 @@ def lookup_join(df: DataFrame, table: DataFrame, on: str | list[str], how: str =
     to a shuffle, where adaptive execution splits skewed keys.
     """
     if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and table.count() <= max_broadcast_rows:
-        return df.join(F.broadcast(table), on, how)
-    return df.join(table, on, how)
+        joined = df.join(F.broadcast(table), on, how)
+    else:
+        joined = df.join(table, on, how)
+    return joined.select(*df.columns, *[c for c in joined.columns if c not in df.columns])

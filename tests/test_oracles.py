@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import books, orders, retail, weblogs
+from quarry.plans import books, films, orders, retail, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -43,6 +43,13 @@ CASES = {
     "line_term_filter_count": (books.line_term_filter_count, books.LINE_TERM_FILTER_COUNT_SQL),
     "short_line_first_words": (books.short_line_first_words, books.SHORT_LINE_FIRST_WORDS_SQL),
     "detect_phrases": (books.detect_phrases, books.DETECT_PHRASES_SQL),
+    "film_graph_load": (films.film_graph_load, films.FILM_GRAPH_LOAD_SQL),
+    "film_triplets": (films.film_triplets, films.FILM_TRIPLETS_SQL),
+    "co_actors": (films.co_actors, films.CO_ACTORS_SQL),
+    "actor_directors": (films.actor_directors, films.ACTOR_DIRECTORS_SQL),
+    "match_movies_by_year": (films.match_movies_by_year, films.MATCH_MOVIES_BY_YEAR_SQL),
+    "detach_delete_old_movies": (films.detach_delete_old_movies, films.DETACH_DELETE_OLD_MOVIES_SQL),
+    "film_graph_export_import": (films.film_graph_export_import, films.FILM_GRAPH_EXPORT_IMPORT_SQL),
 }
 
 
