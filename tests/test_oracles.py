@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import books, films, orders, retail, weblogs
+from quarry.plans import books, films, orders, phonebook, retail, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -50,6 +50,9 @@ CASES = {
     "match_movies_by_year": (films.match_movies_by_year, films.MATCH_MOVIES_BY_YEAR_SQL),
     "detach_delete_old_movies": (films.detach_delete_old_movies, films.DETACH_DELETE_OLD_MOVIES_SQL),
     "film_graph_export_import": (films.film_graph_export_import, films.FILM_GRAPH_EXPORT_IMPORT_SQL),
+    "phonebook_current": (phonebook.phonebook_current, phonebook.PHONEBOOK_CURRENT_SQL),
+    "phonebook_lookup": (phonebook.phonebook_lookup, phonebook.PHONEBOOK_LOOKUP_SQL),
+    "phone_writes_intersect": (phonebook.phone_writes_intersect, phonebook.PHONE_WRITES_INTERSECT_SQL),
 }
 
 
@@ -61,3 +64,10 @@ def test_matches_reference_sql(spark, name, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert_same(job(spark, base), base, sql)
+
+
+def test_daily_merge_equals_current_table(spark):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert_same(phonebook.phonebook_daily_merge(spark, base), base, phonebook.PHONEBOOK_DAILY_MERGE_SQL)
