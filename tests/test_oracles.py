@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import books, films, orders, phonebook, retail, weblogs
+from quarry.plans import books, films, orders, phonebook, radio, retail, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -53,6 +53,9 @@ CASES = {
     "phonebook_current": (phonebook.phonebook_current, phonebook.PHONEBOOK_CURRENT_SQL),
     "phonebook_lookup": (phonebook.phonebook_lookup, phonebook.PHONEBOOK_LOOKUP_SQL),
     "phone_writes_intersect": (phonebook.phone_writes_intersect, phonebook.PHONE_WRITES_INTERSECT_SQL),
+    "callsign_contact_counts": (radio.callsign_contact_counts, radio.CALLSIGN_CONTACT_COUNTS_SQL),
+    "callsign_countries": (radio.callsign_countries, radio.CALLSIGN_COUNTRIES_SQL),
+    "contact_coordinate_audit": (radio.contact_coordinate_audit, radio.CONTACT_COORDINATE_AUDIT_SQL),
 }
 
 
