@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import books, films, orders, phonebook, radio, retail, weblogs
+from quarry.plans import books, films, orders, phonebook, radio, retail, tweets, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -56,6 +56,10 @@ CASES = {
     "callsign_contact_counts": (radio.callsign_contact_counts, radio.CALLSIGN_CONTACT_COUNTS_SQL),
     "callsign_countries": (radio.callsign_countries, radio.CALLSIGN_COUNTRIES_SQL),
     "contact_coordinate_audit": (radio.contact_coordinate_audit, radio.CONTACT_COORDINATE_AUDIT_SQL),
+    "tweet_user_totals": (tweets.tweet_user_totals, tweets.TWEET_USER_TOTALS_SQL),
+    "top_retweeted": (tweets.top_retweeted, tweets.TOP_RETWEETED_SQL),
+    "tweet_text_length": (tweets.tweet_text_length, tweets.TWEET_TEXT_LENGTH_SQL),
+    "tweet_json_fields": (tweets.tweet_json_fields, tweets.TWEET_JSON_FIELDS_SQL),
 }
 
 
