@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import books, films, orders, phonebook, radio, retail, tweets, weblogs
+from quarry.plans import bikes, books, films, orders, phonebook, radio, retail, tweets, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -60,6 +60,15 @@ CASES = {
     "top_retweeted": (tweets.top_retweeted, tweets.TOP_RETWEETED_SQL),
     "tweet_text_length": (tweets.tweet_text_length, tweets.TWEET_TEXT_LENGTH_SQL),
     "tweet_json_fields": (tweets.tweet_json_fields, tweets.TWEET_JSON_FIELDS_SQL),
+    "bike_describe": (bikes.bike_describe, bikes.BIKE_DESCRIBE_SQL),
+    "bike_five_numbers": (bikes.bike_five_numbers, bikes.BIKE_FIVE_NUMBERS_SQL),
+    "bike_mean_standard_error": (bikes.bike_mean_standard_error, bikes.BIKE_MEAN_STANDARD_ERROR_SQL),
+    "bike_rental_histogram": (bikes.bike_rental_histogram, bikes.BIKE_RENTAL_HISTOGRAM_SQL),
+    "bike_covariance": (bikes.bike_covariance, bikes.BIKE_COVARIANCE_SQL),
+    "bike_zscores": (bikes.bike_zscores, bikes.BIKE_ZSCORES_SQL),
+    "bike_simple_ols": (bikes.bike_simple_ols, bikes.BIKE_SIMPLE_OLS_SQL),
+    "bike_long_format": (bikes.bike_long_format, bikes.BIKE_LONG_FORMAT_SQL),
+    "bike_baseline_metrics": (bikes.bike_baseline_metrics, bikes.BIKE_BASELINE_METRICS_SQL),
 }
 
 
