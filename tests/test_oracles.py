@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import bikes, books, films, orders, phonebook, radio, retail, tweets, weblogs
+from quarry.plans import bike_models, bikes, books, embeddings, films, orders, phonebook, radio, retail, tweets, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -69,6 +69,10 @@ CASES = {
     "bike_simple_ols": (bikes.bike_simple_ols, bikes.BIKE_SIMPLE_OLS_SQL),
     "bike_long_format": (bikes.bike_long_format, bikes.BIKE_LONG_FORMAT_SQL),
     "bike_baseline_metrics": (bikes.bike_baseline_metrics, bikes.BIKE_BASELINE_METRICS_SQL),
+    "bike_features": (bike_models.bike_features, bike_models.BIKE_FEATURES_SQL),
+    "embedding_dimension_summary": (embeddings.embedding_dimension_summary, embeddings.EMBEDDING_DIMENSION_SUMMARY_SQL),
+    "embedding_running_summary": (embeddings.embedding_running_summary, embeddings.EMBEDDING_RUNNING_SUMMARY_SQL),
+    "nearest_vectors": (embeddings.nearest_vectors, embeddings.NEAREST_VECTORS_SQL),
 }
 
 
