@@ -281,3 +281,26 @@ def purchase_export_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     written = rows.count()
     report = [(fmt, written, df.count(), _bag_equal(rows, df.select(*PURCHASE_COLUMNS))) for fmt, df in back.items()]
     return spark.createDataFrame(report, "format string, rows_written bigint, rows_read bigint, identical boolean")
+
+
+DERBY_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def database_range_read(spark: SparkSession, base_dir: str, lo: int | None = None, hi: int | None = None,
+                        parts: int = 4) -> DataFrame:
+    """Insert the catalogue into a database partition by partition, then read a key range back in parallel.
+
+    The database is an in-process Derby instance, visible only to this JVM;
+    on a cluster, pass the URL of a shared database instead.
+    """
+    from quarry.sources.jdbc import insert_rows, read_key_range
+
+    catalogue = products(spark, base_dir)
+    bounds = catalogue.agg(F.min("product_id"), F.max("product_id")).first()
+    lo = bounds[0] if lo is None else lo
+    hi = bounds[1] if hi is None else hi
+    name = run_dir(spark, "derby").rsplit("/", 1)[-1]
+    url = f"jdbc:derby:memory:catalogue_{name};create=true"
+    insert_rows(catalogue, url, "PRODUCTS", mode="overwrite", properties=DERBY_DRIVER)
+    rows = read_key_range(spark, url, "PRODUCTS", "PRODUCT_ID", lo, hi, parts, DERBY_DRIVER)
+    return rows.toDF(*[c.lower() for c in rows.columns])

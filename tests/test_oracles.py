@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from quarry.plans import bike_models, bikes, books, embeddings, films, orders, phonebook, radio, retail, tweets, weblogs
+from quarry.plans import bike_models, bikes, books, documents, embeddings, films, orders, phonebook, radio, retail, tweets, weblogs
 
 CASES = {
     "order_file_ingest": (orders.order_file_ingest, orders.ORDER_FILE_INGEST_SQL),
@@ -73,6 +73,7 @@ CASES = {
     "embedding_dimension_summary": (embeddings.embedding_dimension_summary, embeddings.EMBEDDING_DIMENSION_SUMMARY_SQL),
     "embedding_running_summary": (embeddings.embedding_running_summary, embeddings.EMBEDDING_RUNNING_SUMMARY_SQL),
     "nearest_vectors": (embeddings.nearest_vectors, embeddings.NEAREST_VECTORS_SQL),
+    "page_stop_words": (documents.page_stop_words, documents.PAGE_STOP_WORDS_SQL),
 }
 
 
