@@ -60,3 +60,38 @@ def merge(stored: DataFrame, writes: DataFrame, key: str, columns: Sequence[str]
 def empty_stored(spark, key_type: str, columns: Sequence[str], stamp_type: str, last_type: str) -> DataFrame:
     fields = [f"_last {last_type}"] + [f"{c} string" for c in columns] + [f"_at_{c} {stamp_type}" for c in columns]
     return spark.createDataFrame([], f"person_id {key_type}, " + ", ".join(fields))
+
+
+def upsert(table: DataFrame, rows: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:
+    """Insert ``rows``; an existing key is replaced.  Duplicate keys in ``rows`` keep the last by ``order``."""
+    keys = list(key)
+    if order is not None:
+        from quarry.operators.relational import first_per_group
+
+        rows = first_per_group(rows, keys, [F.desc(order)])
+    kept = table.join(rows.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(rows.select(*table.columns))
+
+
+def update_by_key(table: DataFrame, changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Set the named columns for keys in ``changes``; other columns stay; an unknown key adds a row."""
+    keys = list(key)
+    c = changes.select(*keys, *[F.col(x).alias(f"_new_{x}") for x in columns], F.lit(True).alias("_changed"))
+    joined = table.withColumn("_present", F.lit(True)).join(c, keys, "full")
+    out = []
+    for col in table.columns:
+        if col in keys:
+            out.append(F.col(col))
+        elif col in columns:
+            out.append(F.when(F.col("_changed"), F.col(f"_new_{col}")).otherwise(F.col(col)).alias(col))
+        else:
+            out.append(F.col(col))
+    return joined.select(*out)
+
+
+def lookup_by_key(table: DataFrame, keys: DataFrame | None, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Project the rows for the given keys (all rows when ``keys`` is None)."""
+    cols = [*key, *columns]
+    if keys is None:
+        return table.select(*cols)
+    return table.join(keys.select(*key).distinct(), list(key), "left_semi").select(*cols)

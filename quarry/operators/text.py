@@ -73,3 +73,18 @@ def adjacent_pairs(words: Column) -> Column:
 
 def whitespace_split(text: Column) -> Column:
     return F.filter(F.split(text, WHITESPACE + "+", -1), lambda w: w != F.lit(""))
+
+
+def lexicon_expand(words: DataFrame, lexicon: DataFrame, relation: str, word: str = "word") -> DataFrame:
+    """Each word's related terms over all its senses from a lexical table ``(word, sense_id, relation, target)``.
+
+    Returns per word the list of distinct targets, the raw count over senses
+    (repeats included) and the distinct count; words absent from the lexicon
+    get empty lists and zero counts.
+    """
+    rel = lexicon.filter(F.col("relation") == relation).select(F.col("word").alias(word), "sense_id", "target")
+    joined = words.select(word).distinct().join(rel, word, "left")
+    return joined.groupBy(word).agg(
+        F.array_sort(F.collect_set("target")).alias("targets"),
+        F.count("target").alias("raw_count"),
+        F.count_distinct("target").alias("distinct_count"))

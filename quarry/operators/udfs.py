@@ -69,3 +69,13 @@ def mergeable_aggregate(df: DataFrame, keys: list[str], value: str, partial: Cal
 
     states = df.select(*keys, value).mapInPandas(partials, partial_schema)
     return states.groupBy(*keys).applyInPandas(merge, schema)
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], schema: str) -> DataFrame:
+    """Apply a caller's one-row-to-many function batch by batch (Arrow), yielding rows of ``schema``."""
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [row for record in batch.to_dict("records") for row in fn(record)]
+            yield pd.DataFrame(out) if out else pd.DataFrame(columns=[p.strip().split()[0] for p in schema.split(",")])
+
+    return df.mapInPandas(expand, schema)

@@ -152,3 +152,46 @@ def test_co_actors_on_small_film_graph(spark):
 def test_symmetric_eigen_sign_rule():
     (l1, a1, b1), (l2, a2, b2) = symmetric_2x2_eigen(2.0, 0.0, 1.0)
     assert (l1, a1, b1) == (2.0, 1.0, 0.0) and (l2, a2, b2) == (1.0, 0.0, 1.0)
+
+
+def test_keyed_upsert_update_lookup(spark):
+    table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, name string, city string")
+    rows = spark.createDataFrame([(2, "B", "Y", 1), (2, "BB", "YY", 2), (3, "c", "z", 1)], "id int, name string, city string, v int")
+    up = {r.id: (r.name, r.city) for r in K.upsert(table, rows, ["id"], order="v").collect()}
+    assert up == {1: ("a", "x"), 2: ("BB", "YY"), 3: ("c", "z")}
+    changes = spark.createDataFrame([(1, None), (4, "q")], "id int, city string")
+    upd = {r.id: (r.name, r.city) for r in K.update_by_key(table, changes, ["id"], ["city"]).collect()}
+    assert upd == {1: ("a", None), 2: ("b", "y"), 4: (None, "q")}
+    keys = spark.createDataFrame([(2,), (2,), (9,)], "id int")
+    assert [tuple(r) for r in K.lookup_by_key(table, keys, ["id"], ["name"]).collect()] == [(2, "b")]
+
+
+def test_flat_map_and_mergeable_aggregate(spark):
+    from quarry.operators.udfs import flat_map_rows, mergeable_aggregate
+
+    df = spark.createDataFrame([("a b",), ("",), ("c",)], "s string")
+    out = flat_map_rows(df, lambda r: [{"w": w} for w in r["s"].split()], "w string")
+    assert sorted(r.w for r in out.collect()) == ["a", "b", "c"]
+
+    import pandas as pd
+
+    nums = spark.createDataFrame([("k", 1.0), ("k", 2.0), ("j", 4.0), ("k", 3.0)], "key string, x double")
+
+    def partial(batch):
+        g = batch.groupby("key")["x"].agg(["sum", "count"]).reset_index()
+        return g.rename(columns={"sum": "s", "count": "n"})
+
+    def merge(states):
+        return pd.DataFrame({"key": [states["key"].iloc[0]], "mean": [states["s"].sum() / states["n"].sum()]})
+
+    means = mergeable_aggregate(nums, ["key"], "x", partial, merge, "key string, s double, n long", "key string, mean double")
+    assert {r.key: r.mean for r in means.collect()} == {"k": 2.0, "j": 4.0}
+
+
+def test_lexicon_expand_counts_repeats(spark):
+    lex = spark.createDataFrame([
+        ("car", 1, "synonym", "auto"), ("car", 2, "synonym", "auto"), ("car", 2, "synonym", "railcar"),
+        ("car", 1, "hyponym", "cab")], "word string, sense_id int, relation string, target string")
+    words = spark.createDataFrame([("car",), ("tree",)], "word string")
+    got = {r.word: (r.targets, r.raw_count, r.distinct_count) for r in T.lexicon_expand(words, lex, "synonym").collect()}
+    assert got == {"car": (["auto", "railcar"], 3, 2), "tree": ([], 0, 0)}
