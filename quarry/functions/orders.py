@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 ORDER_COLUMNS = ["time", "order_id", "client_id", "symbol", "amount", "price", "side"]
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The whole line's shape in one pass: seven comma-separated fields of the right forms.
+LINE_SHAPE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r",[+-]?[0-9]+,[+-]?[0-9]+,[^,]+,[+-]?[0-9]+,[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+),[BS]$"
+)
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -39,19 +41,10 @@ def order_fields(line: Column) -> dict[str, Column]:
         "price": raw["price"].try_cast("double"),
         "side": raw["side"],
     }
-    checks = [
-        F.size(parts) == 7,
-        raw["time"].rlike(TIME_SHAPE) & typed["time"].isNotNull(),
-        raw["order_id"].rlike(INTEGER_SHAPE) & typed["order_id"].isNotNull(),
-        raw["client_id"].rlike(INTEGER_SHAPE) & typed["client_id"].isNotNull(),
-        F.length(raw["symbol"]) > 0,
-        raw["amount"].rlike(INTEGER_SHAPE) & typed["amount"].isNotNull(),
-        raw["price"].rlike(DECIMAL_SHAPE) & typed["price"].isNotNull(),
-        raw["side"].isin("B", "S"),
-    ]
-    valid = checks[0]
-    for check in checks[1:]:
-        valid = valid & check
+    # One anchored pattern checks every field's form; the casts then reject
+    # impossible dates and numbers that overflow their type.
+    valid = (line.rlike(LINE_SHAPE) & typed["time"].isNotNull() & typed["order_id"].isNotNull()
+             & typed["client_id"].isNotNull() & typed["amount"].isNotNull() & typed["price"].isNotNull())
     typed["valid"] = F.coalesce(valid, F.lit(False))
     return typed
 

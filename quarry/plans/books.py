@@ -150,8 +150,9 @@ WHERE ua.n >= 5 AND ub.n >= 5 AND (pc.pair_count - 5) * total.n_tokens / (ua.n *
 """
 
 
-def book_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, base_dir, "book_lines", columns or ["book_id", "line_no", "lang", "value"])
+def book_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+               parallel: str | None = "project") -> DataFrame:
+    return read_table(spark, base_dir, "book_lines", columns or ["book_id", "line_no", "lang", "value"], parallel=parallel)
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def frequent_prefixed_words(spark: SparkSession, base_dir: str, prefix: str = "m
 
 
 def sentences(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = book_lines(spark, base_dir)
+    lines = book_lines(spark, base_dir, parallel=None)
     return T.sentence_pieces(lines, "book_id", "line_no", "value", keep=["lang"])
 
 
@@ -271,8 +272,9 @@ def detect_phrases(spark: SparkSession, base_dir: str, min_count: int = 5, thres
     """Adjacent word pairs scored (count(ab) - min_count) x N / (count(a) x count(b)) above a threshold."""
     lines = book_lines(spark, base_dir, ["value"]).select(letter_words(F.col("value")).alias("w"))
     unigrams = lines.select(F.explode("w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    frequent = unigrams.filter(F.col("n") >= min_count)
+    unigrams = unigrams.persist()
     n_tokens = unigrams.agg(F.sum("n")).first()[0] or 0
+    frequent = unigrams.filter(F.col("n") >= min_count)
     pairs = lines.select(F.explode(T.adjacent_pairs(F.col("w"))).alias("p")).select(
         F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b"))
     pair_counts = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("pair_count"))

@@ -81,7 +81,7 @@ SELECT symbol, CAST(count(*) AS INTEGER) AS order_count FROM valid_orders GROUP
 
 
 def order_feed(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, base_dir, "order_feed", columns or FEED_COLUMNS)
+    return read_table(spark, base_dir, "order_feed", columns or FEED_COLUMNS, parallel="filter")
 
 
 def valid_orders(spark: SparkSession, base_dir: str, with_arrival: bool = False) -> DataFrame:

@@ -75,7 +75,7 @@ SELECT id, json_exists(doc, '$.geo') AS has_geo, user_name, lang FROM posts
 
 def tweet_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "tweet_json", ["received_at", "line"])
+    return read_table(spark, base_dir, "tweet_json", ["received_at", "line"], parallel="project")
 
 
 def bind_posts(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -58,7 +58,7 @@ SELECT 'large' AS flag, file_name, line_no, status, bytes FROM parsed_logs WHERE
 
 
 def access_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "access_log", ["file_name", "line_no", "line"])
+    return read_table(spark, base_dir, "access_log", ["file_name", "line_no", "line"], parallel="filter")
 
 
 def parsed_logs(spark: SparkSession, base_dir: str) -> DataFrame:

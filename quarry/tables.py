@@ -4,12 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import shared_dir
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan a table; naming columns lets the Parquet reader skip the others."""
+def spread(df: DataFrame, materialize: bool = False) -> DataFrame:
+    """Spread the rows over all cores when the scan yields fewer tasks than cores.
+
+    A dataset stored as a few large row groups scans as a few tasks, which
+    would leave per-row parsing on a few cores.  Projections such as
+    tokenising run after a plain repartition, but Catalyst pushes filters
+    below it; with ``materialize`` the repartitioned rows are checkpointed to
+    the shared checkpoint folder, so filter-heavy parsing also starts from
+    that many partitions.  A large dataset already scans as many tasks, and
+    then this adds nothing.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if not materialize:
+        return df.repartition(cores)
+    shared_dir(spark)
+    return df.repartition(cores).checkpoint(eager=True)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+               parallel: str | None = None) -> DataFrame:
+    """Scan a table; naming columns lets the Parquet reader skip the others.
+
+    ``parallel`` is for tables feeding per-row work: ``"project"`` for
+    tokenising or mapping, ``"filter"`` for parsing that filters rows.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    if parallel is None:
+        return df
+    return spread(df, materialize=parallel == "filter")
