@@ -96,18 +96,26 @@ def country_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def range_lookup(keys: DataFrame, key: str, ranges: DataFrame, max_ranges: int = 100_000) -> DataFrame:
-    """Forward as-of match of each key to the smallest upper bound >= key.
-
-    Keys are expected to be pre-aggregated (distinct).  The range table is
-    broadcast after checking its size; the join condition is a range test,
-    evaluated against the broadcast ranges.  Keys above every bound get null.
+    """Forward as-of match of each key to the smallest upper bound >= key (keys above all bounds get null).
+
+    A key in ``(lower, upper]`` starts with a character between the first
+    characters of ``lower`` and ``upper``, so each range is listed under every
+    first character it spans and the join is an equi-join on the key's first
+    character plus the range test: a key meets only the few ranges of its
+    bucket instead of all of them.  The range table's size is checked before
+    it is broadcast.  Keys must be non-empty.
     """
     n = ranges.count()
     if n > max_ranges:
         raise ValueError(f"range table of {n} rows is too large to broadcast")
-    r = F.broadcast(country_ranges(ranges))
-    cond = (F.col(key) <= F.col("upper_bound")) & (F.col("lower").isNull() | (F.col(key) > F.col("lower")))
-    return keys.join(r, cond, "left").drop("lower", "upper_bound")
+    r = country_ranges(ranges)
+    first = F.when(F.col("lower").isNull(), F.lit(0)).otherwise(F.ascii("lower"))
+    bucketed = r.withColumn("_b", F.explode(F.sequence(first, F.ascii("upper_bound"))))
+    probe = keys.withColumn("_b", F.ascii(key))
+    cond = ((probe["_b"] == bucketed["_b"]) & (probe[key] <= bucketed["upper_bound"])
+            & (bucketed["lower"].isNull() | (probe[key] > bucketed["lower"])))
+    joined = probe.join(F.broadcast(bucketed), cond, "left")
+    return joined.select(*[probe[c] for c in keys.columns], bucketed["country"])
 
 
 def callsign_countries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -191,32 +191,38 @@ def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_customer_products(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Products bought by the customers behind the k largest customer-day spends.
 
-    The top customers are at most k ids, so they are broadcast into a
-    semi-join over purchases; the catalogue lookup is a left join.
+    The top customers are at most k ids; they come back to the driver and
+    become an ``IN`` filter pushed into the purchases scan.  The catalogue
+    lookup is a left join.
     """
     rows = purchases(spark, base_dir)
-    top_customers = top_daily_spenders(spark, base_dir, k).select("customer_id").distinct()
-    bought = rows.join(F.broadcast(top_customers), "customer_id", "left_semi").select(
-        "customer_id", "product_id").distinct()
+    top_customers = sorted({r["customer_id"] for r in top_daily_spenders(spark, base_dir, k).collect()})
+    bought = rows.filter(F.col("customer_id").isin(top_customers)).select("customer_id", "product_id").distinct()
     names = catalogue_names(spark, base_dir).select("product_id", "product_name")
     return bought.join(names, "product_id", "left").select("customer_id", "product_id", "product_name")
 
 
-def _lookup_small(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join of a bounded key set to a large table without shuffling the table.
+def _lookup_bounded(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of a k-row key table (a top-k result) to a large table.
 
-    The table is inner-joined to the broadcast keys, which leaves only matched
-    rows, and the keys are then left-joined to that small result.
+    The k rows are computed once and brought back; their keys become an
+    ``IN`` filter that the Parquet scan of the large table pushes down, and
+    the k rows are left-joined to the few matches.  The large table is
+    neither shuffled nor joined in full, and the top-k is not recomputed.
     """
-    matched = table.join(F.broadcast(keys.select(key)), key)
-    return keys.join(F.broadcast(matched), key, "left")
+    spark = keys.sparkSession
+    rows = keys.collect()
+    small = spark.createDataFrame(rows, keys.schema)
+    ids = [r[key] for r in rows]
+    matched = table.filter(F.col(key).isin(ids)) if ids else table.limit(0)
+    return small.join(F.broadcast(matched), key, "left")
 
 
 def top_products(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Best sellers by units, with name, unit price and value, ranked by units and by value."""
     units = purchases(spark, base_dir).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     best = top_k(units, [F.desc("units"), "product_id"], k, "units_rank")
-    enriched = _lookup_small(best, catalogue_names(spark, base_dir), "product_id").withColumn(
+    enriched = _lookup_bounded(best, catalogue_names(spark, base_dir), "product_id").withColumn(
         "total_value", (F.col("units") * F.col("unit_price")).cast("decimal(38,2)"))
     by_value = F.row_number().over(Window.orderBy(F.desc_nulls_last("total_value"), "product_id"))
     return enriched.withColumn("value_rank", by_value.cast("int")).select(
