@@ -7,7 +7,7 @@ named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.orders import ORDER_COLUMNS, split_orders
@@ -170,3 +170,27 @@ def sequence_file_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'sequence_file_roundtrip')}/symbol_counts"
     write_sequence_file(symbol_counts(spark, base_dir), "symbol", "order_count", path)
     return read_sequence_file(spark, path, "symbol string, order_count int")
+
+
+ORDER_CLIENT_DAILY_VOLUME_SQL = VALID_ORDERS_SQL + """
+, daily AS (
+  SELECT CAST(time AS DATE) AS trade_date, client_id, count(*) AS orders, sum(amount * price) AS traded_value
+  FROM valid_orders GROUP BY ALL
+)
+SELECT trade_date, client_id, orders, traded_value,
+       CAST(row_number() OVER (PARTITION BY trade_date ORDER BY traded_value DESC, client_id) AS INTEGER) AS day_rank
+FROM daily
+"""
+
+
+def order_client_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trading day and client: valid orders and traded value, ranked within the day.
+
+    The ranking window runs over one row per (day, client) after the
+    aggregation, not over order lines.
+    """
+    orders = valid_orders(spark, base_dir)
+    daily = orders.groupBy(F.to_date("time").alias("trade_date"), "client_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount") * F.col("price")).alias("traded_value"))
+    w = Window.partitionBy("trade_date").orderBy(F.desc("traded_value"), "client_id")
+    return daily.withColumn("day_rank", F.row_number().over(w).cast("int"))

@@ -111,3 +111,25 @@ def log_alert_union(spark: SparkSession, base_dir: str, large: int = 100000) ->
     big = logs.filter(F.col("bytes") > large).withColumn("flag", F.lit("large"))
     cols = ["flag", "file_name", "line_no", "status", "bytes"]
     return errors.select(*cols).unionByName(big.select(*cols))
+
+
+LOG_HOURLY_STATUS_MIX_SQL = PARSED_LOGS_SQL + """
+SELECT date_trunc('hour', time) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok_2xx,
+       count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS redirect_3xx,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_5xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share
+FROM parsed_logs GROUP BY 1
+"""
+
+
+def log_hourly_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per UTC hour split by status class, with the share of server errors."""
+    logs = parsed_logs(spark, base_dir)
+    s = F.col("status")
+    return logs.groupBy(F.date_trunc("hour", "time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(s.between(200, 299)).alias("ok_2xx"), F.count_if(s.between(300, 399)).alias("redirect_3xx"),
+        F.count_if(s.between(400, 499)).alias("client_4xx"), F.count_if(s.between(500, 599)).alias("server_5xx"),
+        (F.count_if(s.between(500, 599)) / F.count(F.lit(1))).alias("error_share"))

@@ -74,6 +74,8 @@ CASES = {
     "embedding_running_summary": (embeddings.embedding_running_summary, embeddings.EMBEDDING_RUNNING_SUMMARY_SQL),
     "nearest_vectors": (embeddings.nearest_vectors, embeddings.NEAREST_VECTORS_SQL),
     "page_stop_words": (documents.page_stop_words, documents.PAGE_STOP_WORDS_SQL),
+    "order_client_daily_volume": (orders.order_client_daily_volume, orders.ORDER_CLIENT_DAILY_VOLUME_SQL),
+    "log_hourly_status_mix": (weblogs.log_hourly_status_mix, weblogs.LOG_HOURLY_STATUS_MIX_SQL),
 }
 
 
