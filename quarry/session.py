@@ -63,7 +63,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path.replace("file://", "") and os.path.isabs(local_path(path))
