@@ -146,12 +146,8 @@ def detach_delete_old_movies(spark: SparkSession, base_dir: str, before: int = 1
 
 def export_graph(vertices: DataFrame, edges: DataFrame, folder: str) -> None:
     """One CSV dataset with header per vertex label and per edge type, in one job each."""
-    (vertices.write.mode("overwrite").partitionBy("label").option("header", True).option("quoteAll", True)
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(f"{folder}/nodes"))
-    (edges.write.mode("overwrite").partitionBy("rel_type").option("header", True).option("quoteAll", True)
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(f"{folder}/edges"))
+    io.write_csv(vertices, f"{folder}/nodes", partition_by=["label"])
+    io.write_csv(edges, f"{folder}/edges", partition_by=["rel_type"])
 
 
 def import_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -46,27 +46,43 @@ def read_multiline_csv(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.schema(schema).option("multiLine", True).option("escape", '"').csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Quoted CSV that round-trips: nulls stay null, empty strings stay empty, blanks survive."""
-    (df.write.mode(mode)
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+              partition_by: list[str] | None = None) -> None:
+    """Quoted CSV that round-trips: nulls stay null, empty strings stay empty, blanks survive.
+
+    Fields are quoted where needed (separators, quotes, line breaks) and an
+    empty string is written as ``""``, so it stays apart from a null, which
+    is written as nothing.
+    """
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    (writer.mode(mode)
        .option("header", header)
-       .option("quoteAll", True)
+       .option("quote", '"')
        .option("escape", '"')
+       .option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
+# Stands in for a quoted empty field while reading, so it is not taken for a null.
+EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read what ``write_csv`` wrote, with a declared schema."""
-    return (spark.read.schema(schema)
-            .option("header", header)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Read what ``write_csv`` wrote, with a declared schema: ``""`` is an empty string, nothing is null."""
+    df = (spark.read.schema(schema)
+          .option("header", header)
+          .option("escape", '"')
+          .option("multiLine", True)
+          .option("emptyValue", EMPTY_MARK)
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("mode", "FAILFAST")
+          .csv(path))
+    restored = {f.name: F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+                for f in df.schema.fields if f.dataType.typeName() == "string"}
+    return df.withColumns(restored) if restored else df
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
