@@ -29,3 +29,23 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
     return (local.join(offsets, [*keys, "_block"])
             .withColumn(out, F.col("_offset") + F.col("_local"))
             .drop("_block", "_offset", "_local"))
+
+
+def next_in_order(df: DataFrame, keys: Sequence[str], order: str, out: str, block: int = 4096) -> DataFrame:
+    """The next value of ``order`` within each key group (null for the last), skew-safe.
+
+    Rows are cut into blocks of ``block`` consecutive positions: inside a
+    block ``lead`` finds the next row; the last row of a block takes the
+    first position of the next non-empty block, found over block minima
+    (one row per block).
+    """
+    keys = list(keys)
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    within = Window.partitionBy(*keys, "_block").orderBy(order)
+    local = blocked.withColumn("_next_local", F.lead(order).over(within))
+    firsts = blocked.groupBy(*keys, "_block").agg(F.min(order).alias("_first"))
+    after = Window.partitionBy(*keys).orderBy("_block")
+    firsts = firsts.withColumn("_next_block_first", F.lead("_first").over(after)).drop("_first")
+    return (local.join(firsts, [*keys, "_block"])
+            .withColumn(out, F.coalesce(F.col("_next_local"), F.col("_next_block_first")))
+            .drop("_block", "_next_local", "_next_block_first"))

@@ -195,3 +195,14 @@ def test_lexicon_expand_counts_repeats(spark):
     words = spark.createDataFrame([("car",), ("tree",)], "word string")
     got = {r.word: (r.targets, r.raw_count, r.distinct_count) for r in T.lexicon_expand(words, lex, "synonym").collect()}
     assert got == {"car": (["auto", "railcar"], 3, 2), "tree": ([], 0, 0)}
+
+
+def test_next_in_order_blocks(spark):
+    from quarry.operators.windows import next_in_order
+
+    positions = [0, 3, 4, 9, 30, 31, 64]
+    df = spark.createDataFrame([(g, p) for g in (1, 2) for p in positions], "g int, pos int")
+    got = {(r.g, r.pos): r.nxt for r in next_in_order(df, ["g"], "pos", "nxt", block=8).collect()}
+    for g in (1, 2):
+        for a, b in zip(positions, positions[1:] + [None]):
+            assert got[(g, a)] == b
