@@ -46,13 +46,28 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def dense_index(df: DataFrame, col: str, index: str) -> DataFrame:
     """Zero-based index of each distinct value of ``col`` in ascending order, no gaps.
 
-    The distinct values are range-partitioned and sorted; ``zipWithIndex``
-    numbers them across partitions without gathering them in one task.
+    The distinct values are range-partitioned and sorted, and each row is
+    tagged with ``monotonically_increasing_id`` (partition number in the high
+    bits, position in the low bits); the tagged rows are checkpointed so the
+    tags stay fixed.  One count per partition gives each partition's offset,
+    and index = offset + position.  No step gathers the values in one task.
     """
-    distinct = df.select(col).distinct().orderBy(col)
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    schema = f"{col} {dict(distinct.dtypes)[col]}, {index} bigint"
-    return distinct.sparkSession.createDataFrame(numbered, schema).withColumn(index, F.col(index).cast("int"))
+    from quarry.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    low_bits = (1 << 33) - 1
+    tagged = (df.select(col).distinct().orderBy(col)
+              .withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True))
+    part = F.shiftright(F.col("_tag"), 33)
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy(part.alias("_p")).count().collect())
+    offsets, total = [], 0
+    for p, n in counts:
+        offsets.append((p, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_p long, _offset long")
+    return (tagged.withColumn("_p", part).join(F.broadcast(offset_table), "_p")
+            .select(col, (F.col("_offset") + F.col("_tag").bitwiseAND(F.lit(low_bits))).cast("int").alias(index)))
 
 
 def intersect_by_key(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:

@@ -206,3 +206,12 @@ def test_next_in_order_blocks(spark):
     for g in (1, 2):
         for a, b in zip(positions, positions[1:] + [None]):
             assert got[(g, a)] == b
+
+
+def test_dense_index_across_partitions(spark):
+    from quarry.operators.relational import dense_index
+
+    df = spark.range(0, 20000).selectExpr("cast(id * 7 % 10007 as string) AS v")
+    out = dense_index(df, "v", "i").orderBy("i").collect()
+    values = sorted({str(x * 7 % 10007) for x in range(20000)})
+    assert [r.v for r in out] == values and [r.i for r in out] == list(range(len(values)))
