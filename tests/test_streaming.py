@@ -68,3 +68,20 @@ def test_batch_reports_skip_empty_files(spark):
     assert got == [("a", "B", 1), ("a", "S", 1)]
     buys = sorted(tuple(r) for r in S.batch_buys_per_symbol(spark, landing, tempfile.mkdtemp()).collect())
     assert buys == [("a", "ABC", 1)]
+
+
+def test_message_payload_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.orders import split_orders
+    from quarry.streaming.bus import message_lines, to_messages
+
+    # Made-up order rows published as delimited messages and read back as lines.
+    rows = spark.createDataFrame(
+        [("2026-03-02 09:30:05", 1, 352, "IRUW", 33, "7.03", "S"), ("2026-03-02 09:30:06", 2, 35, "AB", 5, "1.5", "B")],
+        "time string, order_id bigint, client_id bigint, symbol string, amount int, price string, side string")
+    messages = to_messages(rows, rows.columns, key="order_id")
+    batched = messages.agg(F.concat_ws("\n", F.collect_list("value")).alias("value"))
+    lines = message_lines(batched).withColumn("file_name", F.lit("bus")).withColumn("line_no", F.lit(0))
+    ok, bad = split_orders(lines)
+    assert ok.count() == 2 and bad.count() == 0
