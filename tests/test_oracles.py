@@ -76,6 +76,8 @@ CASES = {
     "page_stop_words": (documents.page_stop_words, documents.PAGE_STOP_WORDS_SQL),
     "order_client_daily_volume": (orders.order_client_daily_volume, orders.ORDER_CLIENT_DAILY_VOLUME_SQL),
     "log_hourly_status_mix": (weblogs.log_hourly_status_mix, weblogs.LOG_HOURLY_STATUS_MIX_SQL),
+    "vector_analogy": (embeddings.vector_analogy, embeddings.VECTOR_ANALOGY_SQL),
+    "embedding_standard_scale": (embeddings.embedding_standard_scale, embeddings.EMBEDDING_STANDARD_SCALE_SQL),
 }
 
 
