@@ -186,3 +186,19 @@ def lookup_join(df: DataFrame, table: DataFrame, on: str | list[str], how: str =
     else:
         joined = df.join(table, on, how)
     return joined.select(*df.columns, *[c for c in joined.columns if c not in df.columns])
+
+
+def bag_differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows whose number of copies differs between ``a`` and ``b``, with ``_diff`` = copies in a - in b.
+
+    One aggregation over the tagged union (one shuffle, partially aggregated)
+    instead of two ``exceptAll`` passes.  Nulls compare equal, as in grouping.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
+    return tagged.groupBy(*cols).agg(F.sum("_side").alias("_diff")).filter(F.col("_diff") != 0)
+
+
+def bags_equal(a: DataFrame, b: DataFrame) -> bool:
+    """Whether ``a`` and ``b`` hold the same rows with the same multiplicities."""
+    return bag_differences(a, b).isEmpty()

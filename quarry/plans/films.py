@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
+from quarry.operators.relational import bag_differences
 from quarry.session import run_dir
 from quarry.sources import files as io
 from quarry.tables import read_table
@@ -162,7 +163,7 @@ def _compare(written: DataFrame, read: DataFrame, dataset: str) -> DataFrame:
     """Per dataset: rows written, rows read and whether the two bags are equal, in one pass."""
     w = written.groupBy(F.col(dataset).alias("dataset")).agg(F.count(F.lit(1)).alias("rows_written"))
     r = read.groupBy(F.col(dataset).alias("dataset")).agg(F.count(F.lit(1)).alias("rows_read"))
-    diff = written.exceptAll(read).unionByName(read.exceptAll(written))
+    diff = bag_differences(written, read)
     bad = diff.groupBy(F.col(dataset).alias("dataset")).agg(F.count(F.lit(1)).alias("differing"))
     return (w.join(r, "dataset", "full").join(bad, "dataset", "left")
             .select("dataset", F.coalesce("rows_written", F.lit(0)).alias("rows_written"),

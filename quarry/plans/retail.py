@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import bernoulli_sample, dense_index, exact_sample, top_k
+from quarry.operators.relational import bags_equal, bernoulli_sample, dense_index, exact_sample, top_k
 from quarry.session import run_dir
 from quarry.sources import catalog
 from quarry.sources import files as io
@@ -268,10 +268,6 @@ def catalog_import_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.reconcile_row_counts(spark, sources, database)
 
 
-def _bag_equal(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 def purchase_export_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write purchases as quoted CSV, JSON lines and Parquet, read each back with the schema, compare bags."""
     rows = purchases(spark, base_dir)
@@ -285,7 +281,7 @@ def purchase_export_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         "parquet": spark.read.schema(PURCHASE_SCHEMA).parquet(f"{out}/parquet"),
     }
     written = rows.count()
-    report = [(fmt, written, df.count(), _bag_equal(rows, df.select(*PURCHASE_COLUMNS))) for fmt, df in back.items()]
+    report = [(fmt, written, df.count(), bags_equal(rows, df.select(*PURCHASE_COLUMNS))) for fmt, df in back.items()]
     return spark.createDataFrame(report, "format string, rows_written bigint, rows_read bigint, identical boolean")
 
 

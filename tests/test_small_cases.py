@@ -215,3 +215,14 @@ def test_dense_index_across_partitions(spark):
     out = dense_index(df, "v", "i").orderBy("i").collect()
     values = sorted({str(x * 7 % 10007) for x in range(20000)})
     assert [r.v for r in out] == values and [r.i for r in out] == list(range(len(values)))
+
+
+def test_bag_differences_counts_copies_and_nulls(spark):
+    from quarry.operators.relational import bag_differences, bags_equal
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (1, None)], "k int, v string")
+    c = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
+    assert bags_equal(a, b)
+    assert not bags_equal(a, c)
+    assert sorted((r.k, r._diff) for r in bag_differences(a, c).collect()) == [(1, 1), (2, -1)]
