@@ -17,8 +17,9 @@ from quarry.operators.relational import lookup_join
 def split_dangling(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, dangling)``: edges whose both endpoints exist, and the others."""
     ids = vertices.select(F.col("node_id")).distinct()
-    src_ok = lookup_join(edges, ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_semi")
-    kept = lookup_join(src_ok, ids.withColumnRenamed("node_id", "dst_id"), "dst_id", "left_semi")
+    n_ids = ids.count()
+    src_ok = lookup_join(edges, ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_semi", known_rows=n_ids)
+    kept = lookup_join(src_ok, ids.withColumnRenamed("node_id", "dst_id"), "dst_id", "left_semi", known_rows=n_ids)
     dangling = edges.join(kept.select("edge_id"), "edge_id", "left_anti")
     return kept, dangling
 

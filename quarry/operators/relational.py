@@ -175,13 +175,15 @@ def split_by_key(df: DataFrame, weights: Sequence[float], seed: int, names: Sequ
 
 
 def lookup_join(df: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner",
-                max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                max_broadcast_rows: int = 2_000_000, known_rows: int | None = None) -> DataFrame:
     """Join ``df`` to a lookup ``table``, broadcasting the table only when it is proven small.
 
-    The table's row count is measured first; above the bound the join is left
-    to a shuffle, where adaptive execution splits skewed keys.
+    The table's row count is measured first (or passed as ``known_rows``);
+    above the bound the join is left to a shuffle, where adaptive execution
+    splits skewed keys.
     """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and table.count() <= max_broadcast_rows:
+    rows = table.count() if known_rows is None else known_rows
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and rows <= max_broadcast_rows:
         joined = df.join(F.broadcast(table), on, how)
     else:
         joined = df.join(table, on, how)
