@@ -306,3 +306,18 @@ def database_range_read(spark: SparkSession, base_dir: str, lo: int | None = Non
     insert_rows(catalogue, url, "PRODUCTS", mode="overwrite", properties=DERBY_DRIVER)
     rows = read_key_range(spark, url, "PRODUCTS", "PRODUCT_ID", lo, hi, parts, DERBY_DRIVER)
     return rows.toDF(*[c.lower() for c in rows.columns])
+
+
+PURCHASE_REPEAT_CUSTOMERS_SQL = """
+SELECT customer_id, product_id, count(DISTINCT tx_date) AS days, CAST(sum(quantity) AS BIGINT) AS units
+FROM purchases WHERE customer_id IS NOT NULL
+GROUP BY customer_id, product_id HAVING count(DISTINCT tx_date) >= 2
+"""
+
+
+def purchase_repeat_customers(spark: SparkSession, base_dir: str, min_days: int = 2) -> DataFrame:
+    """Customers who bought the same product on at least ``min_days`` different days, with days and units."""
+    rows = purchases(spark, base_dir).filter(F.col("customer_id").isNotNull())
+    per = rows.groupBy("customer_id", "product_id").agg(
+        F.count_distinct("tx_date").alias("days"), F.sum("quantity").cast("bigint").alias("units"))
+    return per.filter(F.col("days") >= min_days)

@@ -78,6 +78,7 @@ CASES = {
     "log_hourly_status_mix": (weblogs.log_hourly_status_mix, weblogs.LOG_HOURLY_STATUS_MIX_SQL),
     "vector_analogy": (embeddings.vector_analogy, embeddings.VECTOR_ANALOGY_SQL),
     "embedding_standard_scale": (embeddings.embedding_standard_scale, embeddings.EMBEDDING_STANDARD_SCALE_SQL),
+    "purchase_repeat_customers": (retail.purchase_repeat_customers, retail.PURCHASE_REPEAT_CUSTOMERS_SQL),
 }
 
 
