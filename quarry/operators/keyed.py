@@ -51,10 +51,18 @@ def present(stored: DataFrame, key: str, columns: Sequence[str], last: str = "la
     return stored.select(key, *columns, F.col("_last").alias(last))
 
 
-def merge(stored: DataFrame, writes: DataFrame, key: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge new writes into a stored table (in stored form); idempotent for repeated writes."""
+def merge(stored: DataFrame, writes: DataFrame, key: str, columns: Sequence[str], order: Sequence[str],
+          partitions: int | None = None) -> DataFrame:
+    """Merge new writes into a stored table (in stored form); idempotent for repeated writes.
+
+    With ``partitions`` the rows are hash-partitioned by key into that many
+    parts, and the per-key fold reuses that partitioning (one shuffle).
+    """
     new = column_setters(writes, key, columns, order)
-    return fold_setters(stored.select(*new.columns).unionByName(new), key, columns)
+    both = stored.select(*new.columns).unionByName(new)
+    if partitions is not None:
+        both = both.repartition(partitions, key)
+    return fold_setters(both, key, columns)
 
 
 def empty_stored(spark, key_type: str, columns: Sequence[str], stamp_type: str, last_type: str) -> DataFrame:

@@ -16,6 +16,8 @@ from quarry.tables import read_table
 PERSON_COLUMNS = ["first_name", "last_name", "city", "cell1", "cell2", "cell3"]
 ORDER = ["written_at", "write_id"]
 STAMP_TYPE = "struct<written_at:timestamp,write_id:bigint>"
+# Stored bytes per partition of a daily merge: a small table merges in one task.
+PART_BYTES = 64 << 20
 
 PHONEBOOK_CURRENT_SQL = """
 WITH w AS (SELECT DISTINCT ON (write_id) * FROM phone_writes ORDER BY write_id),
@@ -115,8 +117,11 @@ class DailyMerge:
         if fs.exists(self.spark, f"{self.folder}/merged_days/{day}"):
             return False
         todays = writes.filter(F.col("_day") == F.lit(day).cast("date")).drop("_day")
-        merged = K.merge(self.stored(), todays, "person_id", PERSON_COLUMNS, ORDER)
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/versions/{day}")
+        days = self.merged_days()
+        stored_bytes = fs.content_bytes(self.spark, f"{self.folder}/versions/{days[-1]}") if days else 0
+        parts = 1 + stored_bytes // PART_BYTES
+        merged = K.merge(self.stored(), todays, "person_id", PERSON_COLUMNS, ORDER, partitions=parts)
+        merged.write.mode("overwrite").parquet(f"{self.folder}/versions/{day}")
         fs.write_marker(self.spark, f"{self.folder}/merged_days/{day}", day)
         return True
 
