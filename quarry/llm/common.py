@@ -31,6 +31,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def computed(rows: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Columns that are computed once per row, even if a later filter uses them.
+
+    Spark moves a filter below a projection and copies the projected
+    expressions into it, again for each projection. It leaves a filter above ``inline``.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key``; null keys match.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACES, WORD, let, word_array, word_count
+from quarry.llm.common import SPACES, WORD, computed, let, word_array, word_count
 
 SYMBOLS = "#*$%&|<>"
 # Phrases of page furniture, in lower case.
@@ -76,14 +76,13 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                          repeated_words(F.col("words")).alias("windows"),
                          F.filter("lines", lambda line: F.rlike(line, F.lit(WORD))).alias("full_lines"),
                          F.filter("lines", lambda line: ~line_fails(line)).alias("good_lines"))
-    figures = parts.select(
-        "document", "doc_id", "n_words",
-        F.length(F.regexp_replace(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
-        covered_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.array_join("good_lines", "\n").alias("clean_text"))
+    figures = computed(parts, ["document", "doc_id", "n_words"], {
+        "word_chars": F.length(F.regexp_replace(text, SPACES, "")).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_dup_lines": (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"),
+        "n_repeat_words": covered_words(F.col("windows")).cast("long"),
+        "n_lost_words": F.col("n_words") - word_count(F.array_join("good_lines", "\n")),
+        "clean_text": F.array_join("good_lines", "\n")})
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated_pct * F.col("n_words"))
-    lost = F.col("n_words") - word_count(F.col("clean_text"))
-    return (figures.withColumn("n_lost_words", lost).withColumn("base_failed", failed)
+    return (figures.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_lost_words") <= most_lost_pct * F.col("n_words"))))
