@@ -15,7 +15,9 @@ from quarry.llm.shingles import shingle_sets
 from quarry.session import run_dir, shared_dir
 
 # Shingles are counted in so many cells to tell common ones from rare ones; the counts travel in slices.
-CELL_BITS, SLICES = 18, 64
+CELL_BITS, SLICES = 21, 128
+# Bits that tell whether a shingle may be in two sets.
+FILTER_BITS = 24
 # Shingles, with a fixed share for each set, that one task compares at a time.
 BLOCK_WEIGHT, SET_WEIGHT = 2_000_000, 64
 LEAF = 16
@@ -29,22 +31,25 @@ def cells(shingles: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
 
 def describe_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Size and digest of each text's set; then, once per task, how many sets have a shingle in each cell."""
-    counts = np.zeros(1 << CELL_BITS, dtype="<i4")
+    counts = np.zeros(1 << CELL_BITS, dtype=np.int64)
     for batch in batches:
         for part in text_groups(batch):
             sets = shingle_sets(part["text"].tolist())
-            counts += np.bincount(cells(np.concatenate(sets)), minlength=len(counts)).astype("<i4")
+            counts += np.bincount(cells(np.concatenate(sets)), minlength=len(counts))
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "slice": None, "counts": None,
                                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]})
     if counts.any():
         yield pd.DataFrame({"doc_id": None, "n_shingles": None, "digest": None, "slice": range(SLICES),
-                            "counts": [part.tobytes() for part in np.split(counts, SLICES)]})
+                            "counts": [part.tobytes() for part in np.split(np.minimum(counts, 255).astype(np.uint8), SLICES)]})
 
 
 def commonness(described: DataFrame) -> np.ndarray:
-    """One byte per cell that grows with the number of sets that use it: a table of fixed size."""
+    """One byte per cell that grows with the number of sets that use it: a table of fixed size.
+
+    A task counts up to 255. Any table that all sets share gives the same links, only the work differs.
+    """
     def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, dtype="<i4").astype("<i8") for counts in part["counts"])
+        total = sum(np.frombuffer(counts, dtype=np.uint8).astype(np.int64) for counts in part["counts"])
         return pd.DataFrame({"slice": part["slice"][:1], "common": [np.minimum(255, 6 * np.log2(total + 1)).astype(np.uint8).tobytes()]})
 
     rows = (described.filter("slice is not null").groupBy("slice").applyInPandas(add, "slice int, common binary").collect())
@@ -57,6 +62,17 @@ def rare_shingles(shingles: np.ndarray, common: np.ndarray, similarity: float) -
     return shingles[np.lexsort((shingles, common[cells(shingles)]))[:count]]
 
 
+def meeting_filter(shared: DataFrame) -> np.ndarray:
+    """Bits of the cells that hold a shared shingle, 64 to a number: a table of fixed size that spares the others a shuffle."""
+    cell = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    words = shared.select(F.shiftright(cell, 6).alias("word"), F.expr(
+        f"shiftleft(1L, cast(shiftrightunsigned(shingle, {64 - FILTER_BITS}) & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    for row in words.collect():
+        found[row.word] = row.bits
+    return found.view(np.uint64)
+
+
 class CountTree:
     """Sets as points, a coordinate for each group of tokens that counts the set's tokens in it.
 
@@ -173,6 +189,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "keys")
     members = keys.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     shared = members.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).filter("block < last").drop("last")
+    shared = saved(shared, "shared")
+    may_meet = meeting_filter(shared)
+
+    @F.pandas_udf("array<long>")
+    def meeting(rare: pd.Series) -> pd.Series:
+        def kept(shingles: np.ndarray) -> np.ndarray:
+            cell = cells(shingles.view(np.uint64), FILTER_BITS)
+            return shingles[(may_meet[cell >> 6] >> (cell & 63).astype(np.uint64)) & np.uint64(1) > 0]
+
+        return rare.map(kept)
+
+    members = keys.select("doc_id", "n_shingles", F.explode(meeting("rare")).alias("shingle"))
     blocks = saved(join_groups(members, shared, "shingle").select("block", "doc_id", "n_shingles").distinct(), "blocks")
 
     weights = blocks.groupBy("block").agg(F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("slices"))
@@ -186,7 +214,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(part["text"].tolist())]})
 
     wanted = saved(blocks.select("doc_id").distinct().coalesce(1), "members")
-    compared = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    compared = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary")
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id")
