@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import id_and_text, join_groups, text_groups
-from quarry.llm.shingles import shingle_sets
+from quarry.llm.shingles import hash_words, shingle_sets
 from quarry.session import run_dir, shared_dir
 
-# Shingles are counted in so many cells to tell common ones from rare ones; the counts travel in slices.
-CELL_BITS, SLICES = 21, 128
+# Shingles and words are counted in so many cells each to tell common ones from rare ones; the counts travel in slices.
+CELL_BITS, WORD_BITS, SLICES = 20, 18, 80
 # Bits that tell whether a shingle may be in two sets.
 FILTER_BITS = 24
 # Shingles, with a fixed share for each set, that one task compares at a time.
@@ -25,41 +25,58 @@ LEAF = 16
 NO_ID = -(1 << 63)
 
 
-def cells(shingles: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
-    return (shingles >> np.uint64(64 - bits)).astype(np.int64)
+def cells(hashes: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def describe_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size and digest of each text's set; then, once per task, how many sets have a shingle in each cell."""
-    counts = np.zeros(1 << CELL_BITS, dtype=np.int64)
+    """Size and digest of each text's set; then, once per task, the shingles and words in each cell.
+
+    Counts are kept as logarithms in one byte each.
+    """
+    shingles, words = np.zeros(1 << CELL_BITS), np.zeros(1 << WORD_BITS)
     for batch in batches:
         for part in text_groups(batch):
-            sets = shingle_sets(part["text"].tolist())
-            counts += np.bincount(cells(np.concatenate(sets)), minlength=len(counts))
+            hashed, bounds = hash_words(part["text"].tolist())
+            sets = shingle_sets(hashed, bounds)
+            words += np.bincount(cells(hashed, WORD_BITS), minlength=len(words))
+            shingles += np.bincount(cells(np.concatenate(sets)), minlength=len(shingles))
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "slice": None, "counts": None,
                                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]})
-    if counts.any():
+    if words.any():
+        counts = np.round(8 * np.log2(np.concatenate([shingles, words]) + 1)).astype(np.uint8)
         yield pd.DataFrame({"doc_id": None, "n_shingles": None, "digest": None, "slice": range(SLICES),
-                            "counts": [part.tobytes() for part in np.split(np.minimum(counts, 255).astype(np.uint8), SLICES)]})
+                            "counts": [part.tobytes() for part in np.split(counts, SLICES)]})
 
 
-def commonness(described: DataFrame) -> np.ndarray:
-    """One byte per cell that grows with the number of sets that use it: a table of fixed size.
+def commonness(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How common the shingles and the words of each cell are, in two tables of fixed size.
 
-    A task counts up to 255. Any table that all sets share gives the same links, only the work differs.
+    A cell of shingles stands out if it has far more than the average, as a passage
+    has that many texts share; others are 0. Any tables that all sets share give the
+    same links, only the work differs.
     """
     def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, dtype=np.uint8).astype(np.int64) for counts in part["counts"])
-        return pd.DataFrame({"slice": part["slice"][:1], "common": [np.minimum(255, 6 * np.log2(total + 1)).astype(np.uint8).tobytes()]})
+        total = sum(np.exp2(np.frombuffer(counts, dtype=np.uint8) / 8) - 1 for counts in part["counts"])
+        return pd.DataFrame({"slice": part["slice"][:1], "counts": [total.astype("<f4").tobytes()]})
 
-    rows = (described.filter("slice is not null").groupBy("slice").applyInPandas(add, "slice int, common binary").collect())
-    return np.frombuffer(b"".join(bytes(row.common) for row in sorted(rows, key=lambda row: row.slice)), dtype=np.uint8)
+    rows = described.filter("slice is not null").groupBy("slice").applyInPandas(add, "slice int, counts binary").collect()
+    if not rows:
+        return np.zeros(1 << CELL_BITS, dtype=np.uint8), np.zeros(1 << WORD_BITS, dtype=np.uint8)
+    counts = np.frombuffer(b"".join(bytes(row.counts) for row in sorted(rows, key=lambda row: row.slice)), dtype="<f4")
+    shingles, words = counts[:1 << CELL_BITS], counts[1 << CELL_BITS:]
+    usual = shingles.mean()
+    above = np.maximum(0, shingles - usual - 6 * np.sqrt(usual + 1))
+    return np.round(8 * np.log2(above + 1)).astype(np.uint8), np.round(8 * np.log2(words + 1)).astype(np.uint8)
 
 
-def rare_shingles(shingles: np.ndarray, common: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest shingles, as many as any two similar sets must have one of in common."""
+def rare_shingles(shingles: np.ndarray, costs: np.ndarray, common: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest shingles, as many as any two similar sets must have one of in common.
+
+    Those in common passages come last, then those of frequent words.
+    """
     count = len(shingles) - int(np.ceil(similarity * len(shingles) - 1e-9)) + 1
-    return shingles[np.lexsort((shingles, common[cells(shingles)]))[:count]]
+    return shingles[np.lexsort((shingles, costs, common[cells(shingles)]))[:count]]
 
 
 def meeting_filter(shared: DataFrame) -> np.ndarray:
@@ -174,16 +191,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     described = saved(texts.mapInPandas(describe_sets, "doc_id long, n_shingles long, digest binary, slice int, counts binary"), "sets")
-    common = commonness(described)
+    common, frequent = commonness(described)
     sets = described.filter("slice is null").select("doc_id", "n_shingles", "digest")
     firsts = sets.filter((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID)).groupBy("digest").agg(F.min("doc_id").alias("first_id"))
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_groups(batch):
-                found = shingle_sets(part["text"].tolist())
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in found], "rare": [
-                    rare_shingles(s, common, similarity).view(np.int64) for s in found]})
+                words, bounds = hash_words(part["text"].tolist())
+                found = shingle_sets(words, bounds, frequent[cells(words, WORD_BITS)].astype(np.int64))
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s, _ in found], "rare": [
+                    rare_shingles(s, costs, common, similarity).view(np.int64) for s, costs in found]})
 
     keys = saved(texts.mapInPandas(rare, "doc_id long, n_shingles long, rare array<long>").join(
         firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "keys")
@@ -211,7 +229,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_groups(batch):
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(part["text"].tolist())]})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(*hash_words(part["text"].tolist()))]})
 
     wanted = saved(blocks.select("doc_id").distinct().coalesce(1), "members")
     compared = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary")

@@ -19,33 +19,45 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """The distinct shingles of each text as sorted 64-bit hashes.
+def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and where each text's words begin and the last one's end.
 
-    Words are runs of characters other than ASCII white space, with A-Z in lower
-    case. Fewer than five words are one shingle; a text without words has none.
+    Words are runs of characters other than ASCII white space, with A-Z in lower case.
     """
     coded = [text.encode("utf-8", "surrogatepass").translate(LOWER) for text in texts]
     data = np.frombuffer(b" ".join([b"", *coded, b""]), dtype=np.uint8)
     blank = SPACE[data]
     starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-    lengths = np.flatnonzero(~blank[:-1] & blank[1:]) + 1 - starts
     if not len(starts):
-        return [np.empty(0, dtype=np.uint64)] * len(texts)
+        return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+    lengths = np.flatnonzero(~blank[:-1] & blank[1:]) + 1 - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.multiply.accumulate(np.full(lengths.max(), BASE))
     words = scramble(np.add.reduceat(BYTES[data[~blank]] * powers[place], first))
-    text_starts = np.cumsum([1, *[len(text) + 1 for text in coded]])
-    bounds = np.searchsorted(starts, text_starts)
+    return words, np.searchsorted(starts, np.cumsum([1, *[len(text) + 1 for text in coded]]))
+
+
+def shingle_sets(words: np.ndarray, bounds: np.ndarray, costs: np.ndarray | None = None) -> list:
+    """The distinct shingles of each text as sorted 64-bit hashes.
+
+    Fewer than five words are one shingle; a text without words has none. With
+    ``costs``, a number for each word, each set comes in a pair with the sums of
+    its shingles' words.
+    """
     weights = np.multiply.accumulate(np.full(WIDTH, STEP))
     runs = max(0, len(words) - WIDTH + 1)
     hashed = scramble(sum((words[k:k + runs] * weights[k] for k in range(WIDTH)), np.zeros(runs, dtype=np.uint64)))
+    summed = None if costs is None else sum((costs[k:k + runs] for k in range(WIDTH)), np.zeros(runs, dtype=np.int64))
     sets = []
     for start, end in zip(bounds[:-1], bounds[1:]):
         if end - start >= WIDTH:
-            found = np.sort(hashed[start:end - WIDTH + 1])
-            sets.append(found[np.append(True, found[1:] != found[:-1])])
+            own = hashed[start:end - WIDTH + 1]
+            order = None if costs is None else np.argsort(own)
+            found = np.sort(own) if costs is None else own[order]
+            new = np.append(True, found[1:] != found[:-1])
+            sets.append(found[new] if costs is None else (found[new], summed[start:end - WIDTH + 1][order][new]))
         else:
-            sets.append(scramble((words[start:end] * weights[:end - start]).sum(keepdims=True)) if end > start else words[:0])
+            short = scramble((words[start:end] * weights[:end - start]).sum(keepdims=True)) if end > start else words[:0]
+            sets.append(short if costs is None else (short, np.zeros(len(short), dtype=np.int64)))
     return sets
