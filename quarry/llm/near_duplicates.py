@@ -21,6 +21,8 @@ FILTER_BITS = 24
 # Shingles, with a fixed share for each set, that one task compares at a time.
 BLOCK_WEIGHT, SET_WEIGHT = 2_000_000, 64
 LEAF = 16
+# Token groups of the first look at a block, which only needs to tell sets apart that have little in common.
+COARSE_BITS = 8
 # Stands for a null id where pandas would turn a column with nulls into fractions.
 NO_ID = -(1 << 63)
 
@@ -66,7 +68,7 @@ def commonness(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counts = np.frombuffer(b"".join(bytes(row.counts) for row in sorted(rows, key=lambda row: row.slice)), dtype="<f4")
     shingles, words = counts[:1 << CELL_BITS], counts[1 << CELL_BITS:]
     usual = shingles.mean()
-    above = np.maximum(0, shingles - usual - 6 * np.sqrt(usual + 1))
+    above = np.maximum(0, shingles - usual - 3 * np.sqrt(usual + 1))
     return np.round(8 * np.log2(above + 1)).astype(np.uint8), np.round(8 * np.log2(words + 1)).astype(np.uint8)
 
 
@@ -121,6 +123,34 @@ class CountTree:
                 yield member, before[bound >= share * (sizes[before] + sizes[member]) - 1e-6]
 
 
+def coarse_point(shingles: np.ndarray) -> bytes:
+    """Tokens in each coarse group, as one byte each; 255 stands for any larger number."""
+    return np.minimum(255, np.bincount(cells(shingles, COARSE_BITS), minlength=1 << COARSE_BITS)).astype(np.uint8).tobytes()
+
+
+def may_link(points: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each set may be similar to any other one, by its coarse point."""
+    found = (points == 255).any(axis=1)
+    for member, queries in CountTree(points, sizes).search(points, sizes, np.arange(len(points)), similarity / (1 + similarity)):
+        found[queries] = True
+        found[member] |= len(queries) > 0
+    return found
+
+
+def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each block in turn, from batches that are sorted by block and may end within one."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        keys = rows[["block", "i", "j"]].to_numpy()
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(rows) else np.zeros(0, dtype=int)
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield rows[start:end]
+        held = rows[starts[-1]:] if len(starts) else None
+    if held is not None:
+        yield held
+
+
 def link_block(sets: list[np.ndarray], similarity: float) -> list[int]:
     """For each set, the first set that it is linked with through any number of links."""
     sizes = np.array([len(s) for s in sets])
@@ -174,7 +204,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
        shingle join the block of the smallest id among them, once per block, so any
        two that may be linked meet. Heavy blocks are cut into slices that meet in pairs.
     3. In a block, a tree over counts of token groups finds the pairs that may share
-       enough shingles; these are compared exactly, unless they are linked already.
+       enough shingles, first with few groups to leave out the sets that are like no
+       other, then with many. These are compared exactly, unless they are linked already.
     4. Links of all blocks are connected.
 
     Returns ``doc_id, n_shingles, component_id``: the smallest id that a document is
@@ -200,10 +231,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for part in text_groups(batch):
                 words, bounds = hash_words(part["text"].tolist())
                 found = shingle_sets(words, bounds, frequent[cells(words, WORD_BITS)].astype(np.int64))
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s, _ in found], "rare": [
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s, _ in found],
+                                    "point": [coarse_point(s) for s, _ in found], "rare": [
                     rare_shingles(s, costs, common, similarity).view(np.int64) for s, costs in found]})
 
-    keys = saved(texts.mapInPandas(rare, "doc_id long, n_shingles long, rare array<long>").join(
+    keys = saved(texts.mapInPandas(rare, "doc_id long, n_shingles long, point binary, rare array<long>").join(
         firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "keys")
     members = keys.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     shared = members.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).filter("block < last").drop("last")
@@ -223,25 +255,35 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     weights = blocks.groupBy("block").agg(F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("doc_id"), "slices").cast("int")
-    dealt = join_groups(blocks, weights, "block").withColumn("own", own).select("block", "doc_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("slice"))
+    dealt = join_groups(blocks, weights, "block").withColumn("own", own).select("block", "doc_id", F.inline(F.transform(
+        F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j", "doc_id")
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in whole_blocks(batches):
+            points = np.frombuffer(b"".join(block["point"]), dtype=np.uint8).reshape(len(block), -1).astype(np.int32)
+            yield block.loc[may_link(points, block["n_shingles"].to_numpy(), similarity), ["block", "i", "j", "doc_id"]]
+
+    close = saved(in_blocks(dealt.join(keys.select("doc_id", "n_shingles", "point"), "doc_id")).mapInPandas(
+        look, "block long, i int, j int, doc_id long"), "close")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_groups(batch):
                 yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(*hash_words(part["text"].tolist()))]})
 
-    wanted = saved(blocks.select("doc_id").distinct().coalesce(1), "members")
-    compared = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary")
-
-    def link(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("doc_id")
-        ids = block["doc_id"].to_numpy()
-        found = link_block([np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]], similarity)
-        edges = pd.DataFrame({"a": ids, "b": ids[found]})
-        return edges[edges["a"] != edges["b"]]
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in whole_blocks(batches):
+            ids = block["doc_id"].to_numpy()
+            edges = pd.DataFrame({"a": ids, "b": ids[link_block([np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]], similarity)]})
+            yield edges[edges["a"] != edges["b"]]
 
-    links = dealt.join(compared, "doc_id").groupBy("block", "slice").applyInPandas(link, "a long, b long")
+    # A small saved table of ids, so that Spark may broadcast it instead of moving all texts.
+    wanted = saved(close.select("doc_id").distinct().coalesce(1), "wanted")
+    sets_again = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary")
+    links = in_blocks(close.join(sets_again, "doc_id")).mapInPandas(link, "a long, b long")
     groups = firsts.join(connected(links).withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id"))
     return join_groups(sets, groups, "digest", "left").select(
