@@ -21,8 +21,6 @@ FILTER_BITS = 24
 # Shingles, with a fixed share for each set, that one task compares at a time.
 BLOCK_WEIGHT, SET_WEIGHT = 2_000_000, 64
 LEAF = 16
-# Token groups of the first look at a block, which only needs to tell sets apart that have little in common.
-COARSE_BITS = 8
 # Stands for a null id where pandas would turn a column with nulls into fractions.
 NO_ID = -(1 << 63)
 
@@ -124,13 +122,20 @@ class CountTree:
 
 
 def coarse_point(shingles: np.ndarray) -> bytes:
-    """Tokens in each coarse group, as one byte each; 255 stands for any larger number."""
-    return np.minimum(255, np.bincount(cells(shingles, COARSE_BITS), minlength=1 << COARSE_BITS)).astype(np.uint8).tobytes()
+    """Tokens in each of a few groups, about three to a group, as one byte each; 255 stands for any larger number."""
+    bits = int(np.clip(np.ceil(np.log2(len(shingles) / 4 + 1)), 6, 16))
+    return np.minimum(255, np.bincount(cells(shingles, bits), minlength=1 << bits)).astype(np.uint8).tobytes()
 
 
-def may_link(points: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+def alike(points: list[bytes]) -> np.ndarray:
+    """Points with as many groups as the shortest has, adding up neighbours of the others."""
+    width = min(map(len, points))
+    return np.array([np.frombuffer(p, dtype=np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int32) for p in points])
+
+
+def may_link(coarse: list[bytes], sizes: np.ndarray, similarity: float) -> np.ndarray:
     """Whether each set may be similar to any other one, by its coarse point."""
-    found = (points == 255).any(axis=1)
+    found, points = np.array([b"\xff" in point for point in coarse]), alike(coarse)
     for member, queries in CountTree(points, sizes).search(points, sizes, np.arange(len(points)), similarity / (1 + similarity)):
         found[queries] = True
         found[member] |= len(queries) > 0
@@ -154,7 +159,7 @@ def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def link_block(sets: list[np.ndarray], similarity: float) -> list[int]:
     """For each set, the first set that it is linked with through any number of links."""
     sizes = np.array([len(s) for s in sets])
-    bits = int(np.clip(np.ceil(np.log2(2 * sizes.mean())), 4, 12))
+    bits = int(np.clip(np.ceil(np.log2(2 * sizes.mean())), 4, 14))
     points = np.array([np.bincount(cells(s, bits), minlength=1 << bits) for s in sets], dtype=np.int32)
     leaders = list(range(len(sets)))
 
@@ -253,9 +258,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = keys.select("doc_id", "n_shingles", F.explode(meeting("rare")).alias("shingle"))
     blocks = saved(join_groups(members, shared, "shingle").select("block", "doc_id", "n_shingles").distinct(), "blocks")
 
-    weights = blocks.groupBy("block").agg(F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("slices"))
+    # Similar sets have similar sizes, so they are in the same band of sizes or in neighbouring ones. A block is
+    # cut into pairs of bands; two that get the same hash are one, which does no harm.
+    band = F.floor(F.log("n_shingles") / (-1.001 * np.log(similarity)))
+    banded = blocks.select("doc_id", "n_shingles", F.explode(F.array(F.xxhash64("block", band), F.xxhash64("block", band + 1))).alias("block"))
+    weights = banded.groupBy("block").agg(F.count("doc_id").alias("members"), F.ceil(
+        F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("slices")).filter("members > 1").drop("members")
     own = F.pmod(F.xxhash64("doc_id"), "slices").cast("int")
-    dealt = join_groups(blocks, weights, "block").withColumn("own", own).select("block", "doc_id", F.inline(F.transform(
+    dealt = join_groups(banded, weights, "block").withColumn("own", own).select("block", "doc_id", F.inline(F.transform(
         F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
@@ -263,8 +273,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in whole_blocks(batches):
-            points = np.frombuffer(b"".join(block["point"]), dtype=np.uint8).reshape(len(block), -1).astype(np.int32)
-            yield block.loc[may_link(points, block["n_shingles"].to_numpy(), similarity), ["block", "i", "j", "doc_id"]]
+            yield block.loc[may_link(block["point"].tolist(), block["n_shingles"].to_numpy(), similarity), ["block", "i", "j", "doc_id"]]
 
     close = saved(in_blocks(dealt.join(keys.select("doc_id", "n_shingles", "point"), "doc_id")).mapInPandas(
         look, "block long, i int, j int, doc_id long"), "close")
