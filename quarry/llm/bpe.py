@@ -5,21 +5,22 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quarry.llm.common import id_and_text, text_groups
+from quarry.llm.common import id_and_text
 
+ARROW = {"array<int>": pa.list_(pa.int32()), "long": pa.int64(), "string": pa.string()}
 NONE = np.iinfo(np.int64).max
 PLACE_BITS = 32
 # Words that a worker remembers, and characters that it encodes at a time.
-MOST_WORDS, MOST_CHARS = 400_000, 2_000_000
+MOST_WORDS, MOST_CHARS = 400_000, 1_000_000
 
 
 class Encoder:
@@ -98,13 +99,28 @@ class Encoder:
             words = words[tree[words, 1] != NONE]
         return symbols[:, :-1]
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode pieces of text without white space and remember their ids as little-endian integers."""
-        parts, sizes = [], []
-        for piece in pieces:
-            words = self.split(self.normalize(piece)) if piece else []
-            parts += [word for word, _ in words]
-            sizes.append(len(words))
+    def split_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray]:
+        """All words of the pieces in order, and the number of words in each piece.
+
+        Pieces joined by blanks are split in one call, and the blanks before a word tell its piece.
+        """
+        joined = " ".join(pieces)
+        if len(joined.split()) != len(pieces):  # some piece is empty or holds white space of another kind
+            split = [[word for word, _ in self.split(self.normalize(piece))] if piece else [] for piece in pieces]
+            return [word for words in split for word in words], np.array([len(words) for words in split], dtype=np.int64)
+        text = self.normalize(joined)
+        blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype="<u4") == 32)
+        found = self.split(text)
+        owners = np.searchsorted(blanks, [start for _, (start, _) in found])
+        return [word for word, _ in found], np.bincount(owners, minlength=len(pieces))
+
+    def learn(self, new: set[str]) -> None:
+        """Encode pieces of text without blanks and remember their ids as little-endian integers."""
+        plain = [piece for piece in new if piece.isalnum() or len(piece.split()) == 1 and piece == piece.strip()]
+        odd = list(new.difference(plain))
+        parts, sizes = self.split_pieces(plain)
+        more, other_sizes = self.split_pieces(odd)
+        parts, sizes, pieces = parts + more, np.append(sizes, other_sizes), plain + odd
         widths = np.array([max(2, 1 << (len(part) - 1).bit_length()) for part in parts], dtype=np.int64)
         encoded: list[bytes] = [b""] * len(parts)
         for width in np.unique(widths):
@@ -121,10 +137,9 @@ class Encoder:
                 ends = 4 * np.cumsum((merged >= 0).sum(axis=1))
                 for i, start, end in zip(some, [0, *ends[:-1]], ends):
                     encoded[i] = ids[start:end]
-        at = 0
-        for piece, size in zip(pieces, sizes):
-            self.known[piece] = b"".join(encoded[at:at + size])
-            at += size
+        ends = np.cumsum(sizes).tolist()
+        for piece, start, end in zip(pieces, [0, *ends], ends):
+            self.known[piece] = encoded[start] if end - start == 1 else b"".join(encoded[start:end])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers."""
@@ -166,32 +181,37 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     Special tokens that a text spells out become their ids. Null and empty texts
     have no ids. Rows are encoded alone, so repeated rows get equal ids.
     """
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = load_encoder(vocabulary)
-        for texts in batches:
-            found: list[bytes] = []
-            for part in text_groups(texts.to_frame("text"), MOST_CHARS):
-                own = part["text"].tolist()
-                found += encoder.encode(own) if len(own) > 1 else [encoder.encode_long(own[0])]
-            yield pd.Series([np.frombuffer(ids, dtype="<u4").astype("int32") for ids in found], dtype=object)
-
-    return id_and_text(docs, id_col, text_col).select("doc_id", encode("text").alias("ids"))
+    return encoded(docs, vocabulary, id_col, text_col, {"ids": ("array<int>", lambda encoder, ids: ids.view("<i4"))})
 
 
-def decode_ids(ids: Column, vocabulary: str) -> Column:
-    """Text of each array of token ids."""
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(load_encoder(vocabulary).decode)
-
-    return decode(ids)
+def token_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text and decode it again: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
+    The digests are of the ids as little-endian unsigned 32-bit integers and of the
+    decoded text in UTF-8, in hex. Odd rows are treated as in ``encode_texts``.
+    """
+    return encoded(docs, vocabulary, id_col, text_col, {
+        "n_tokens": ("long", lambda encoder, ids: len(ids)),
+        "ids_sha256": ("string", lambda encoder, ids: hashlib.sha256(ids.tobytes()).hexdigest()),
+        "decoded_sha256": ("string", lambda encoder, ids: hashlib.sha256(encoder.decode(ids).encode()).hexdigest())})
 
-def ids_sha256(ids: Column) -> Column:
-    """Hex digest of the ids as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
 
-    return digest(ids)
+def encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str,
+            columns: dict[str, tuple[str, Callable[[Encoder, np.ndarray], object]]]) -> DataFrame:
+    """``doc_id`` and columns that are made from each text's ids, a million characters at a time."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(vocabulary)
+        for batch in batches:
+            lengths = np.cumsum(pc.utf8_length(batch["text"]).to_numpy()) // MOST_CHARS
+            starts = np.flatnonzero(np.append(True, lengths[1:] != lengths[:-1])) if len(lengths) else []
+            for start, end in zip(starts, [*starts[1:], len(lengths)]):
+                part = batch.slice(start, end - start)
+                texts = part["text"].to_pylist()
+                found = encoder.encode(texts) if len(texts) > 1 else [encoder.encode_long(texts[0])]
+                ids = [np.frombuffer(own, dtype="<u4") for own in found]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *[
+                    pa.array([make(encoder, own) for own in ids], type=ARROW[kind]) for kind, make in columns.values()]], ["doc_id", *columns])
+
+    rows = id_and_text(docs, id_col, text_col)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(encode, ", ".join([f"doc_id {kind}", *[f"{name} {kind}" for name, (kind, _) in columns.items()]]))

@@ -61,10 +61,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    path = vocabulary_path()
-    encoded = bpe.encode_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), path)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(bpe.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
+    return bpe.token_digests(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), vocabulary_path())
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
