@@ -18,7 +18,7 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
 
-def vincenty_inverse(lat1, lon1, lat2, lon2, iterations: int = 200, tol: float = 1e-12) -> np.ndarray:
+def vincenty_inverse(lat1, lon1, lat2, lon2, iterations: int = 200, tol: float = 1e-12, detour: bool = True) -> np.ndarray:
     """Distances in metres between arrays of points given in degrees."""
     a, f, b = WGS84_A, WGS84_F, WGS84_B
     phi1, phi2 = np.radians(lat1), np.radians(lat2)
@@ -52,7 +52,21 @@ def vincenty_inverse(lat1, lon1, lat2, lon2, iterations: int = 200, tol: float =
     delta_sigma = B * sin_sigma * (cos_2sm + B / 4 * (cos_sigma * (-1 + 2 * cos_2sm ** 2)
                                                        - B / 6 * cos_2sm * (-3 + 4 * sin_sigma ** 2) * (-3 + 4 * cos_2sm ** 2)))
     distance = b * A * (sigma - delta_sigma)
-    return np.where(sin_sigma == 0, 0.0, distance)
+    distance = np.where(sin_sigma == 0, 0.0, distance)
+    if active.any() and detour:
+        distance[active] = _over_midpoints(*[np.asarray(x, dtype=float)[active] for x in (lat1, lon1, lat2, lon2)])
+    return distance
+
+
+def _over_midpoints(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Distance of nearly opposite points, for which the iteration fails: the shortest way over a point a quarter turn away."""
+    turn = np.radians(np.arange(0.0, 360.0))[:, None]
+    phi = np.radians(lat1)[None, :]
+    mid_lat = np.degrees(np.arcsin(np.clip(np.cos(phi) * np.cos(turn), -1, 1)))
+    mid_lon = lon1 + np.degrees(np.arctan2(np.sin(turn), -np.sin(phi) * np.cos(turn)))
+    ways = [vincenty_inverse(lat1, lon1, lat, lon, detour=False) + vincenty_inverse(lat, lon, lat2, lon2, detour=False)
+            for lat, lon in zip(mid_lat, mid_lon)]
+    return np.min(ways, axis=0)
 
 
 @F.pandas_udf(DoubleType())

@@ -15,7 +15,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The whole line's shape in one pass: seven comma-separated fields of the right forms.
 LINE_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r",[+-]?[0-9]+,[+-]?[0-9]+,[^,]+,[+-]?[0-9]+,[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+),[BS]$"
+    r",[+-]?[0-9]+,[+-]?[0-9]+,[^,]+,[+-]?[0-9]+,[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+),[BS]\z"
 )
 
 

@@ -3,7 +3,7 @@
 Vertices: ``node_id, label, name, released``.  Edges: ``edge_id, src_id,
 dst_id, rel_type, role``.  Pattern matches are joins; deletions are
 anti-joins; every change returns new tables.  Joins against the vertex ids go
-through ``lookup_join``, which broadcasts a side only when it is proven small.
+through ``lookup_join``, which leaves broadcasts to Spark.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from quarry.operators.relational import lookup_join
 def split_dangling(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, dangling)``: edges whose both endpoints exist, and the others."""
     ids = vertices.select(F.col("node_id")).distinct()
-    n_ids = ids.count()
-    src_ok = lookup_join(edges, ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_semi", known_rows=n_ids)
-    kept = lookup_join(src_ok, ids.withColumnRenamed("node_id", "dst_id"), "dst_id", "left_semi", known_rows=n_ids)
+    src_ok = lookup_join(edges, ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_semi")
+    kept = lookup_join(src_ok, ids.withColumnRenamed("node_id", "dst_id"), "dst_id", "left_semi")
     dangling = edges.join(kept.select("edge_id"), "edge_id", "left_anti")
     return kept, dangling
 

@@ -115,41 +115,43 @@ def seeded_uniform(seed: int, *cols: Column | str) -> Column:
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; repeatable for a seed.
+def draw_per_row(df: DataFrame, seed: int) -> DataFrame:
+    """Add ``_u``, a uniform number from a hash of the whole row and its ordinal among equal rows.
 
-    Spark's own sampler: no shuffle, each task draws from a generator seeded
-    by the seed and its partition, so the same input layout gives the same rows.
+    So a sample doesn't depend on how the input is split into tasks. Equal rows meet in one shuffle.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    ordinal = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0)))
+    return df.withColumn("_copy", ordinal).withColumn("_u", seeded_uniform(seed, *df.columns, "_copy"))
+
+
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row kept independently with probability ``fraction``; the same rows for the same seed and input."""
+    return draw_per_row(df, seed).filter(F.col("_u") < fraction).select(*df.columns)
 
 
 def exact_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Exactly ``floor(n * fraction)`` rows, repeatable for a seed.
+    """Exactly ``floor(n * fraction)`` rows, the same for the same seed and input.
 
-    Each row draws ``u = rand(seed)``.  A first pass keeps rows under a
-    threshold a few standard deviations above the wanted share, so it holds at
-    least the wanted number of rows; the surplus, which is small, is trimmed by
-    finding the cut among the largest draws.  No step gathers the sample itself
-    into one task.
+    The rows with the smallest draws are wanted. A share a few standard deviations
+    above theirs is sure to hold them; the surplus, which is small, is trimmed by
+    finding the cut among its largest draws, so the sample itself is never gathered.
     """
     n = df.count()
     want = int(n * fraction)
     if want <= 0:
         return df.limit(0)
-    drawn = df.withColumn("_u", F.rand(seed)).withColumn("_id", F.monotonically_increasing_id())
-    slack = 6.0 * (want ** 0.5) + 16.0
-    share = min(1.0, (want + slack) / n)
+    drawn = draw_per_row(df, seed)
+    share = min(1.0, (want + 6.0 * want ** 0.5 + 16.0) / n)
     candidates = drawn.filter(F.col("_u") < F.lit(share)) if share < 1.0 else drawn
     have = candidates.count()
     if have < want:
         candidates, have = drawn, n
-    surplus = have - want
-    if surplus == 0:
-        return candidates.drop("_u", "_id")
-    cut = candidates.orderBy(F.desc("_u"), F.desc("_id")).limit(surplus).orderBy("_u", "_id").first()
-    keep = (F.col("_u") < F.lit(cut["_u"])) | ((F.col("_u") == F.lit(cut["_u"])) & (F.col("_id") < F.lit(cut["_id"])))
-    return candidates.filter(keep).drop("_u", "_id")
+    if have == want:
+        return candidates.select(*df.columns)
+    # Rows with the same draw are told apart by their values.
+    order = F.struct("_u", F.xxhash64(*df.columns, "_copy"), *df.columns, "_copy")
+    cut = candidates.select(order.alias("o")).orderBy(F.desc("o")).limit(have - want).agg(F.min("o").alias("o"))
+    return candidates.join(F.broadcast(cut), order < F.col("o")).select(*[candidates[c] for c in df.columns])
 
 
 def split_by_key(df: DataFrame, weights: Sequence[float], seed: int, names: Sequence[str],
@@ -174,19 +176,9 @@ def split_by_key(df: DataFrame, weights: Sequence[float], seed: int, names: Sequ
     return tagged.withColumn(col, label).drop("_dup")
 
 
-def lookup_join(df: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner",
-                max_broadcast_rows: int = 2_000_000, known_rows: int | None = None) -> DataFrame:
-    """Join ``df`` to a lookup ``table``, broadcasting the table only when it is proven small.
-
-    The table's row count is measured first (or passed as ``known_rows``);
-    above the bound the join is left to a shuffle, where adaptive execution
-    splits skewed keys.
-    """
-    rows = table.count() if known_rows is None else known_rows
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and rows <= max_broadcast_rows:
-        joined = df.join(F.broadcast(table), on, how)
-    else:
-        joined = df.join(table, on, how)
+def lookup_join(df: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``df`` to a lookup ``table`` and keep the column order of ``df``; Spark broadcasts by measured size."""
+    joined = df.join(table, on, how)
     return joined.select(*df.columns, *[c for c in joined.columns if c not in df.columns])
 
 

@@ -150,9 +150,8 @@ WHERE ua.n >= 5 AND ub.n >= 5 AND (pc.pair_count - 5) * total.n_tokens / (ua.n *
 """
 
 
-def book_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
-               parallel: str | None = "project") -> DataFrame:
-    return read_table(spark, base_dir, "book_lines", columns or ["book_id", "line_no", "lang", "value"], parallel=parallel)
+def book_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return read_table(spark, base_dir, "book_lines", columns or ["book_id", "line_no", "lang", "value"])
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +221,7 @@ def frequent_prefixed_words(spark: SparkSession, base_dir: str, prefix: str = "m
 
 
 def sentences(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = book_lines(spark, base_dir, parallel=None)
+    lines = book_lines(spark, base_dir)
     return T.sentence_pieces(lines, "book_id", "line_no", "value", keep=["lang"])
 
 
@@ -234,11 +233,13 @@ def corpus_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("n").alias("n_words"), F.count(F.lit(1)).alias("n_distinct"))
     chars = lines.groupBy("lang").agg(F.sum(F.length("value")).alias("n_chars"))
     sentence_stats = sentences(spark, base_dir).groupBy("lang").agg(F.count(F.lit(1)).alias("n_sentences"))
-    joined = word_stats.join(chars, "lang").join(sentence_stats, "lang")
+    # A language may have lines but no words; its counts are 0 and its ratios null.
+    joined = chars.join(word_stats, "lang", "left").join(sentence_stats, "lang", "left").fillna(
+        0, ["n_words", "n_distinct", "n_sentences"])
+    ratio = lambda a, b: F.try_divide(F.nullif(F.col(a), F.lit(0)), F.col(b))
     return joined.select(
         "lang", F.col("n_words").cast("bigint").alias("n_words"), "n_distinct", "n_sentences",
-        (F.col("n_chars") / F.col("n_words")).alias("chars_per_word"),
-        (F.col("n_words") / F.col("n_sentences")).alias("words_per_sentence"))
+        ratio("n_chars", "n_words").alias("chars_per_word"), ratio("n_words", "n_sentences").alias("words_per_sentence"))
 
 
 def sentence_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from quarry.functions.geodesy import ellipsoid_distance
 from quarry.operators.relational import quality_gate, remove_outliers
 from quarry.operators.udfs import enrich_partitions, pipe_rows
 from quarry.session import run_dir
+from quarry.functions.text import WHITESPACE
 from quarry.sources import files as io
 from quarry.tables import read_table
 
 # A call sign: optional digit, 1-2 letters, 1-4 digits, 1-3 letters.
-CALLSIGN_PATTERN = r"^[0-9]?[A-Za-z]{1,2}[0-9]{1,4}[A-Za-z]{1,3}$"
-BLANK_PATTERN = r"^[\t\n\x{0B}\f\r ]*$"
+CALLSIGN_PATTERN = r"^[0-9]?[A-Za-z]{1,2}[0-9]{1,4}[A-Za-z]{1,3}\z"
+BLANK_PATTERN = "^" + WHITESPACE + r"*\z"
 COORDINATES = {"contactlat": 90.0, "contactlong": 180.0, "mylat": 90.0, "mylong": 180.0}
 
 _VALID_SQL = "regexp_full_match(callsign, '[0-9]?[A-Za-z]{1,2}[0-9]{1,4}[A-Za-z]{1,3}')"
@@ -73,7 +74,8 @@ def callsign_audit(contacts: DataFrame) -> dict:
 def callsign_contact_counts(spark: SparkSession, base_dir: str, ratio: float = 0.1) -> DataFrame:
     """Per valid sign its contact count, released only when invalid < ratio x valid.
 
-    The audit counts are written next to the result whether or not the gate opens.
+    The audit counts are written next to the result whether or not the gate opens;
+    if it stays shut, the result is written without rows.
     """
     contacts = radio_contacts(spark, base_dir).select("callsign")
     audit = callsign_audit(contacts)
@@ -81,7 +83,8 @@ def callsign_contact_counts(spark: SparkSession, base_dir: str, ratio: float = 0
     spark.createDataFrame([audit]).write.mode("overwrite").json(f"{out}/audit")
     counts = (contacts.filter(sign_validity() == "valid")
               .groupBy("callsign").agg(F.count(F.lit(1)).alias("contacts")))
-    return quality_gate(counts, audit["valid"], audit["invalid"], ratio)
+    quality_gate(counts, audit["valid"], audit["invalid"], ratio).write.parquet(f"{out}/counts")
+    return spark.read.schema("callsign string, contacts bigint").parquet(f"{out}/counts")
 
 
 def country_ranges(ranges: DataFrame) -> DataFrame:
@@ -95,26 +98,23 @@ def country_ranges(ranges: DataFrame) -> DataFrame:
                          F.trim(F.col("country")).alias("country"))
 
 
-def range_lookup(keys: DataFrame, key: str, ranges: DataFrame, max_ranges: int = 100_000) -> DataFrame:
+def range_lookup(keys: DataFrame, key: str, ranges: DataFrame) -> DataFrame:
     """Forward as-of match of each key to the smallest upper bound >= key (keys above all bounds get null).
 
     A key in ``(lower, upper]`` starts with a character between the first
     characters of ``lower`` and ``upper``, so each range is listed under every
     first character it spans and the join is an equi-join on the key's first
     character plus the range test: a key meets only the few ranges of its
-    bucket instead of all of them.  The range table's size is checked before
-    it is broadcast.  Keys must be non-empty.
+    bucket instead of all of them.  Spark broadcasts the ranges while they are
+    small.  Keys must be non-empty.
     """
-    n = ranges.count()
-    if n > max_ranges:
-        raise ValueError(f"range table of {n} rows is too large to broadcast")
     r = country_ranges(ranges)
     first = F.when(F.col("lower").isNull(), F.lit(0)).otherwise(F.ascii("lower"))
     bucketed = r.withColumn("_b", F.explode(F.sequence(first, F.ascii("upper_bound"))))
     probe = keys.withColumn("_b", F.ascii(key))
     cond = ((probe["_b"] == bucketed["_b"]) & (probe[key] <= bucketed["upper_bound"])
             & (bucketed["lower"].isNull() | (probe[key] > bucketed["lower"])))
-    joined = probe.join(F.broadcast(bucketed), cond, "left")
+    joined = probe.join(bucketed, cond, "left")
     return joined.select(*[probe[c] for c in keys.columns], bucketed["country"])
 
 

@@ -75,7 +75,7 @@ SELECT id, json_exists(doc, '$.geo') AS has_geo, user_name, lang FROM posts
 
 def tweet_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "tweet_json", ["received_at", "line"], parallel="project")
+    return read_table(spark, base_dir, "tweet_json", ["received_at", "line"])
 
 
 def bind_posts(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -86,7 +86,9 @@ def bind_posts(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     parsed = F.from_json(F.col(line), POST_SCHEMA, JSON_OPTIONS)
     p = lines.withColumn("_p", parsed)
-    is_object = F.ltrim(F.col(line)).startswith("{")
+    # In brackets, one object is an array of one element; anything after the object makes it invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(line), F.lit("]"))) == 1
+    is_object = F.col(line).rlike(r"^\s*\{") & alone
     bound = is_object & F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull() & F.col("_p.id").isNotNull()
     return p.withColumn("_bound", F.coalesce(bound, F.lit(False)))
 
@@ -113,14 +115,15 @@ def tweet_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/posts")
 
 
-def unique_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each post id once: its first received line."""
-    return first_per_group(posts(spark, base_dir, keep=("received_at",)), ["id"], ["received_at"])
+def unique_posts(spark: SparkSession, base_dir: str, present: str) -> DataFrame:
+    """Each post id once: its first received line among those where ``present`` isn't null."""
+    told = posts(spark, base_dir, keep=("received_at",)).filter(F.col(present).isNotNull())
+    return first_per_group(told, ["id"], ["received_at"])
 
 
 def tweet_user_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: distinct posts, summed retweets and the largest favourites count."""
-    once = unique_posts(spark, base_dir).filter(F.col("user.id").isNotNull())
+    once = unique_posts(spark, base_dir, "user.id")
     return once.groupBy(F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.coalesce(F.sum("retweet_count"), F.lit(0)).cast("bigint").alias("retweets"),
@@ -128,7 +131,7 @@ def tweet_user_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_retweeted(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    once = unique_posts(spark, base_dir).filter(F.col("retweet_count").isNotNull())
+    once = unique_posts(spark, base_dir, "retweet_count")
     return top_k(once, [F.desc("retweet_count"), "id"], k).select("rank", "id", "retweet_count", "text")
 
 

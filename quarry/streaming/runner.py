@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.sources.fs import exists
+
 
 def run_available(writer, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now (in bounded batches), then stop; state is checkpointed."""
@@ -45,6 +47,11 @@ def overwrite_result(folder: str, build: Callable[[DataFrame, int], DataFrame] |
 
 
 def read_batches(spark, folder: str, schema: str) -> DataFrame:
-    """All per-batch output folders read back with the declared schema (the batch id left out)."""
+    """All per-batch output folders read back with the declared schema (the batch id left out).
+
+    A stream whose batches wrote nothing leaves no folder, and gives no rows.
+    """
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
     names = [part.strip().split()[0] for part in schema.split(",")]
     return spark.read.schema(schema).parquet(folder).select(*names)

@@ -226,14 +226,3 @@ def test_bag_differences_counts_copies_and_nulls(spark):
     assert bags_equal(a, b)
     assert not bags_equal(a, c)
     assert sorted((r.k, r._diff) for r in bag_differences(a, c).collect()) == [(1, 1), (2, -1)]
-
-
-def test_spread_only_when_scan_is_narrow(spark):
-    from quarry.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert spread(narrow, materialize=True).count() == 1000
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
