@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -259,11 +260,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks = saved(join_groups(members, shared, "shingle").select("block", "doc_id", "n_shingles").distinct(), "blocks")
 
     # Similar sets have similar sizes, so they are in the same band of sizes or in neighbouring ones. A block is
-    # cut into pairs of bands; two that get the same hash are one, which does no harm.
+    # cut into bands, each with the sets of the band below as guests, and needs no part that holds guests alone, as
+    # they meet in their own band. Two parts that get the same hash are one, which does no harm.
     band = F.floor(F.log("n_shingles") / (-1.001 * np.log(similarity)))
-    banded = blocks.select("doc_id", "n_shingles", F.explode(F.array(F.xxhash64("block", band), F.xxhash64("block", band + 1))).alias("block"))
-    weights = banded.groupBy("block").agg(F.count("doc_id").alias("members"), F.ceil(
-        F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("slices")).filter("members > 1").drop("members")
+    banded = blocks.select("doc_id", "n_shingles", F.inline(F.array(*[
+        F.struct(F.xxhash64("block", band + guest).alias("block"), F.lit(guest).alias("guest")) for guest in (0, 1)])))
+    weights = banded.groupBy("block").agg(
+        F.count("doc_id").alias("members"), F.sum("guest").alias("guests"),
+        F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("slices"),
+    ).filter("members > 1 and members > guests").select("block", "slices")
     own = F.pmod(F.xxhash64("doc_id"), "slices").cast("int")
     dealt = join_groups(banded, weights, "block").withColumn("own", own).select("block", "doc_id", F.inline(F.transform(
         F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))))
@@ -278,20 +283,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     close = saved(in_blocks(dealt.join(keys.select("doc_id", "n_shingles", "point"), "doc_id")).mapInPandas(
         look, "block long, i int, j int, doc_id long"), "close")
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Packed texts are what moves to the blocks: a third of the bytes of their hashed shingles.
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in text_groups(batch):
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(*hash_words(part["text"].tolist()))]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [zlib.compress(text.encode("utf-8", "surrogatepass")) for text in batch["text"]]})
+
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in text_groups(batch, 500_000):
+                texts = [zlib.decompress(text).decode("utf-8", "surrogatepass") for text in part["text"]]
+                yield part.drop(columns="text").assign(shingles=shingle_sets(*hash_words(texts)))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in whole_blocks(batches):
+        for block in whole_blocks(unpacked(batches)):
             ids = block["doc_id"].to_numpy()
-            edges = pd.DataFrame({"a": ids, "b": ids[link_block([np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]], similarity)]})
+            edges = pd.DataFrame({"a": ids, "b": ids[link_block(block["shingles"].tolist(), similarity)]})
             yield edges[edges["a"] != edges["b"]]
 
     # A small saved table of ids, so that Spark may broadcast it instead of moving all texts.
     wanted = saved(close.select("doc_id").distinct().coalesce(1), "wanted")
-    sets_again = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, "doc_id long, shingles binary")
+    sets_again = texts.join(wanted, "doc_id", "left_semi").mapInPandas(packed, "doc_id long, text binary")
     links = in_blocks(close.join(sets_again, "doc_id")).mapInPandas(link, "a long, b long")
     groups = firsts.join(connected(links).withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id"))
