@@ -8,6 +8,8 @@ through ``lookup_join``, which leaves broadcasts to Spark.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,3 +79,41 @@ def detach_delete(vertices: DataFrame, edges: DataFrame, doomed: DataFrame) -> t
     kept_edges = lookup_join(edges, ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_anti")
     kept_edges = lookup_join(kept_edges, ids.withColumnRenamed("node_id", "dst_id"), "dst_id", "left_anti")
     return kept_vertices, kept_edges
+
+
+def add_vertices(vertices: DataFrame, named: DataFrame) -> DataFrame:
+    """New vertices for the distinct ``label, name`` pairs that no vertex has, with ids above all others.
+
+    Ids are dealt out as the rows are computed: write the result before using it twice.
+    """
+    unknown = named.select("label", "name").distinct().join(vertices, ["label", "name"], "left_anti")
+    top = vertices.agg(F.coalesce(F.max("node_id"), F.lit(0))).first()[0]
+    return unknown.select((F.monotonically_increasing_id() + F.lit(top + 1)).alias("node_id"), "label", "name",
+                          F.lit(None).cast("string").alias("released"))
+
+
+def match_endpoints(rows: DataFrame, sources: DataFrame, targets: DataFrame, on_source: list[str], on_target: list[str]) -> DataFrame:
+    """Each row with every pair of a source and a target vertex that has its properties, as ``src_id`` and ``dst_id``.
+
+    Rows without a match are left out; null properties match nothing.
+    """
+    src = sources.select(F.col("node_id").alias("src_id"), *on_source)
+    dst = targets.select(F.col("node_id").alias("dst_id"), *on_target)
+    return rows.join(dst, on_target).join(src, on_source)
+
+
+def steps_from(start: int, members: DataFrame) -> DataFrame:
+    """``src_id, steps``: the least number of shared targets that lead from ``start`` to each reachable source.
+
+    Each round reaches one step further and reads only the edges next to the
+    ids that the last one found. Rounds are as many as the longest chain is.
+    """
+    members = members.select("src_id", "dst_id").distinct().checkpoint()
+    found = newest = members.filter(F.col("src_id") == start).select("src_id", F.lit(0).alias("steps")).distinct().checkpoint()
+    for steps in count(1):
+        if newest.isEmpty():
+            return found
+        targets = members.join(newest, "src_id", "left_semi").select("dst_id").distinct()
+        near = members.join(targets, "dst_id", "left_semi").select("src_id").distinct()
+        newest = near.join(found, "src_id", "left_anti").withColumn("steps", F.lit(steps)).checkpoint()
+        found = found.unionByName(newest)

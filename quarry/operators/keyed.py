@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -103,3 +103,33 @@ def lookup_by_key(table: DataFrame, keys: DataFrame | None, key: Sequence[str],
     if keys is None:
         return table.select(*cols)
     return table.join(keys.select(*key).distinct(), list(key), "left_semi").select(*cols)
+
+
+def versions(writes: DataFrame, key: str, columns: Sequence[str], order: Sequence[str],
+             kind: str = "kind", set_columns: str = "set_columns") -> DataFrame:
+    """The whole row of a key after each of its writes, numbered, with the span of time in which it held.
+
+    ``order`` is the time of a write and its id. A key's writes are cut into
+    hours: each hour takes over the values that earlier hours left, known from
+    one row per hour, so a key that is written very often isn't tied to one task.
+    """
+    time, write_id = order
+    sets = {c: (F.col(kind) == "insert") | F.array_contains(F.col(set_columns), c) for c in columns}
+    # A struct tells a column that was set to null from one that was not set.
+    rows = writes.select(write_id, key, time, F.date_trunc("hour", time).alias("_hour"), *[
+        F.when(sets[c], F.struct(F.col(c).alias("value"))).alias(c) for c in columns])
+    hours = rows.groupBy(key, "_hour").agg(F.count(F.lit(1)).alias("_writes"), F.min(time).alias("_first"), *[
+        F.max_by(c, F.when(F.col(c).isNotNull(), _stamp(order))).alias(c) for c in columns])
+    by_hour = Window.partitionBy(key).orderBy("_hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(key, "_hour", F.coalesce(F.sum("_writes").over(earlier), F.lit(0)).alias("_before"),
+                         F.lead("_first").over(by_hour).alias("_next"),
+                         *[F.last(c, True).over(earlier).alias(f"_old_{c}") for c in columns])
+    within = Window.partitionBy(key, "_hour").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = rows.select(write_id, key, time, "_hour", F.row_number().over(within).alias("_row"), F.lead(time).over(within).alias("_later"),
+                      *[F.last(c, True).over(so_far).alias(c) for c in columns])
+    return own.join(hours, [key, "_hour"]).select(
+        write_id, key, (F.col("_before") + F.col("_row")).cast("int").alias("version"),
+        *[F.coalesce(c, f"_old_{c}")["value"].alias(c) for c in columns],
+        F.col(time).alias("valid_from"), F.coalesce("_later", "_next").alias("valid_to"))

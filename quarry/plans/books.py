@@ -15,7 +15,7 @@ from quarry.functions.text import (
     whitespace_words,
 )
 from quarry.operators import text as T
-from quarry.operators.relational import lookup_join, top_k
+from quarry.operators.relational import lookup_join, top_k, top_k_per_group
 from quarry.session import run_dir
 from quarry.tables import read_table
 
@@ -285,3 +285,31 @@ def detect_phrases(spark: SparkSession, base_dir: str, min_count: int = 5, thres
         "score", (F.col("pair_count") - F.lit(min_count)) * F.lit(float(n_tokens)) / (F.col("n_a") * F.col("n_b")))
     return scored.filter(F.col("score") > threshold).select(
         "word_a", "word_b", "pair_count", "score", F.concat_ws("_", "word_a", "word_b").alias("phrase"))
+
+
+BOOK_KEY_WORDS_SQL = r"""
+WITH words AS (
+  SELECT book_id, lang, unnest(regexp_extract_all(lower(value), '\p{L}+')) AS word FROM book_lines
+), counts AS (SELECT book_id, lang, word, count(*) AS occurrences FROM words GROUP BY ALL),
+books AS (SELECT lang, count(DISTINCT book_id) AS n FROM book_lines GROUP BY lang),
+held AS (SELECT lang, word, count(*) AS d FROM counts GROUP BY ALL),
+scored AS (
+  SELECT book_id, lang, word, occurrences, round(occurrences * ln(n / d), 6) AS score
+  FROM counts JOIN books USING (lang) JOIN held USING (lang, word)
+)
+SELECT book_id, lang, CAST(row_number() OVER w AS INTEGER) AS rank, word, occurrences, score
+FROM scored WHERE score > 0 WINDOW w AS (PARTITION BY book_id, lang ORDER BY score DESC, word) QUALIFY rank <= 10
+"""
+
+
+def book_key_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set a book apart: often in it, and in few other books of its language."""
+    lines = read_table(spark, base_dir, "book_lines", ["book_id", "lang", "value"])
+    counts = lines.select("book_id", "lang", F.explode(letter_words(F.col("value"))).alias("word")).groupBy(
+        "book_id", "lang", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    books = lines.groupBy("lang").agg(F.count_distinct("book_id").alias("n"))
+    held = counts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("d"))
+    score = F.round(F.col("occurrences") * F.log(F.col("n") / F.col("d")), 6)
+    scored = counts.join(held, ["lang", "word"]).join(books, "lang").withColumn("score", score).filter("score > 0")
+    top = top_k_per_group(scored, ["book_id", "lang"], [F.desc("score"), "word"], k)
+    return top.select("book_id", "lang", "rank", "word", "occurrences", "score")

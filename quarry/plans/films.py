@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators.relational import bag_differences
-from quarry.session import run_dir
+from quarry.session import run_dir, shared_dir
 from quarry.sources import files as io
 from quarry.tables import read_table
 
@@ -178,3 +178,67 @@ def film_graph_export_import(spark: SparkSession, base_dir: str) -> DataFrame:
     export_graph(vertices, edges, folder)
     back_vertices, back_edges = import_graph(spark, folder)
     return _compare(vertices, back_vertices, "label").unionByName(_compare(edges, back_edges, "rel_type"))
+
+
+CREDIT_LABELS = {"ACTS_IN": "Actor", "DIRECTS": "Director"}
+
+FILM_CREDITS_IMPORT_SQL = """
+WITH c AS (
+  SELECT *, CASE rel_type WHEN 'ACTS_IN' THEN 'Actor' ELSE 'Director' END AS label
+  FROM film_credits WHERE rel_type IN ('ACTS_IN', 'DIRECTS')
+)
+SELECT c.credit_id, c.person_name, p.node_id AS known_src_id, c.rel_type, m.node_id AS dst_id, c.role
+FROM c JOIN film_nodes m ON m.label = 'Movie' AND m.name = c.title AND m.released = c.released
+LEFT JOIN film_nodes p ON p.label = c.label AND p.name = c.person_name
+"""
+
+ACTOR_SEPARATION_SQL = _ACTING.replace("WITH acts", "WITH RECURSIVE acts") + """
+, links AS (SELECT DISTINCT a.src_id AS a, b.src_id AS b FROM acts a JOIN acts b ON a.dst_id = b.dst_id AND a.src_id <> b.src_id),
+walk AS (
+  SELECT src_id AS node_id, 0 AS steps FROM start
+  UNION
+  SELECT l.b, w.steps + 1 FROM walk w JOIN links l ON w.node_id = l.a WHERE w.steps < 12
+)
+SELECT n.node_id, n.name, CAST(min(w.steps) AS INTEGER) AS steps
+FROM film_nodes n LEFT JOIN walk w USING (node_id) WHERE n.label = 'Actor' GROUP BY n.node_id, n.name
+"""
+
+
+def film_credits_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add delivered credits to the film graph: unknown people as nodes, then an edge for each person and film that match.
+
+    The extended node and edge tables are written, and the credits that add no
+    edge beside them. Returns the added edges; ``known_src_id`` is null for a new person.
+    """
+    vertices, edges = film_nodes(spark, base_dir), film_edges(spark, base_dir)
+    credits = read_table(spark, base_dir, "film_credits", ["credit_id", "person_name", "rel_type", "title", "released", "role"])
+    label = F.coalesce(*[F.when(F.col("rel_type") == rel_type, name) for rel_type, name in CREDIT_LABELS.items()])
+    named = credits.withColumn("label", label).withColumnRenamed("person_name", "name")
+    out = run_dir(spark, "film_credits")
+
+    io.write_parquet(G.add_vertices(vertices, named.filter("label is not null")), f"{out}/new_people")
+    people = spark.read.parquet(f"{out}/new_people").withColumn("known", F.lit(False))
+    extended = vertices.withColumn("known", F.lit(True)).unionByName(people)
+    movies = G.match_vertices(vertices, "Movie").select("node_id", F.col("name").alias("title"), "released")
+    matched = G.match_endpoints(named, extended, movies, ["label", "name"], ["title", "released"])
+    top = edges.agg(F.coalesce(F.max("edge_id"), F.lit(0))).first()[0]
+    sources = extended.select(F.col("node_id").alias("src_id"), "known")
+    io.write_parquet(matched.join(sources, "src_id").withColumn(
+        "edge_id", F.monotonically_increasing_id() + F.lit(top + 1)), f"{out}/added")
+
+    added = spark.read.parquet(f"{out}/added")
+    io.write_parquet(extended.drop("known"), f"{out}/vertices")
+    io.write_parquet(edges.unionByName(added.select(*edges.columns)), f"{out}/edges")
+    io.write_parquet(credits.join(added.select("credit_id"), "credit_id", "left_anti"), f"{out}/set_aside")
+    return added.select("credit_id", F.col("name").alias("person_name"), F.when(F.col("known"), F.col("src_id")).alias("known_src_id"),
+                        "rel_type", "dst_id", "role")
+
+
+def actor_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many shared films lead from the most prolific actor to every actor; null where none do."""
+    shared_dir(spark)
+    vertices, _, acts, start = _acting(spark, base_dir)
+    actors = G.match_vertices(vertices, "Actor").select("node_id", "name")
+    if start is None:
+        return actors.withColumn("steps", F.lit(None).cast("int"))
+    return actors.join(G.steps_from(start, acts).withColumnRenamed("src_id", "node_id"), "node_id", "left").select("node_id", "name", "steps")

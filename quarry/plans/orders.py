@@ -194,3 +194,18 @@ def order_client_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount") * F.col("price")).alias("traded_value"))
     w = Window.partitionBy("trade_date").orderBy(F.desc("traded_value"), "client_id")
     return daily.withColumn("day_rank", F.row_number().over(w).cast("int"))
+
+
+ORDER_SYMBOL_HOURLY_VWAP_SQL = VALID_ORDERS_SQL + """
+SELECT symbol, date_trunc('hour', time) AS hour_start, count(*) AS orders, CAST(sum(amount) AS BIGINT) AS total_amount,
+       CASE WHEN sum(amount) <> 0 THEN sum(amount * price) / sum(amount) END AS vwap
+FROM valid_orders GROUP BY ALL
+"""
+
+
+def order_symbol_hourly_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted average price per symbol and hour of the order's own time; null where no amount was traded."""
+    traded = F.sum(F.col("amount") * F.col("price"))
+    return valid_orders(spark, base_dir).groupBy("symbol", F.date_trunc("hour", "time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("bigint").alias("total_amount"),
+        F.try_divide(traded, F.sum("amount")).alias("vwap"))

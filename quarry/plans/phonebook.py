@@ -155,3 +155,21 @@ def phonebook_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     book = run_daily_merge(spark, writes, folder)
     run_daily_merge(spark, writes, folder)
     return book.current()
+
+
+PHONEBOOK_HISTORY_SQL = """
+WITH w AS (SELECT DISTINCT ON (write_id) * FROM phone_writes ORDER BY write_id)
+SELECT a.write_id, a.person_id, CAST(count(*) AS INTEGER) AS version,
+""" + ",\n".join(
+    f"  arg_max_null(b.{c}, (b.written_at, b.write_id)) FILTER (WHERE b.kind = 'insert' OR list_contains(b.set_columns, '{c}')) AS {c}"
+    for c in PERSON_COLUMNS) + """,
+  a.written_at AS valid_from,
+  (SELECT min(n.written_at) FROM w n WHERE n.person_id = a.person_id AND (n.written_at, n.write_id) > (a.written_at, a.write_id)) AS valid_to
+FROM w a JOIN w b ON a.person_id = b.person_id AND (b.written_at, b.write_id) <= (a.written_at, a.write_id)
+GROUP BY a.write_id, a.person_id, a.written_at
+"""
+
+
+def phonebook_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each person's row, with the time from which and until which it held."""
+    return K.versions(phone_writes(spark, base_dir).dropDuplicates(["write_id"]), "person_id", PERSON_COLUMNS, ORDER)

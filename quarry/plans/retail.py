@@ -321,3 +321,35 @@ def purchase_repeat_customers(spark: SparkSession, base_dir: str, min_days: int
     per = rows.groupBy("customer_id", "product_id").agg(
         F.count_distinct("tx_date").alias("days"), F.sum("quantity").cast("bigint").alias("units"))
     return per.filter(F.col("days") >= min_days)
+
+
+PRODUCT_BASKET_PAIRS_SQL = """
+WITH items AS (SELECT DISTINCT receipt_id, product_id FROM purchases WHERE quantity >= 1),
+sold AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.receipt_id = b.receipt_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, baskets, baskets / a.n AS confidence_ab, baskets / b.n AS confidence_ba,
+       baskets * (SELECT count(DISTINCT receipt_id) FROM items) / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON product_a = a.product_id JOIN sold b ON product_b = b.product_id
+"""
+
+
+def product_basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought on one receipt, with how often and how much more often than by chance.
+
+    Pairs are counted per task before they move, so a pair that is in very
+    many baskets costs one row per task.
+    """
+    items = purchases(spark, base_dir).filter("quantity >= 1").select("receipt_id", "product_id").distinct()
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = items.agg(F.count_distinct("receipt_id")).scalar()
+    first, second = (items.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    pairs = first.join(second, "receipt_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("baskets"))
+    counted = pairs.join(sold.toDF("product_a", "n_a"), "product_a").join(sold.toDF("product_b", "n_b"), "product_b")
+    return counted.select(
+        "product_a", "product_b", "baskets", (F.col("baskets") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("baskets") / F.col("n_b")).alias("confidence_ba"),
+        (F.col("baskets") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weblogs import LOG_COLUMNS, split_logs
 from quarry.operators.relational import top_k
+from quarry.operators.windows import next_in_order, prefix_sum
 from quarry.session import run_dir, use_utc
 from quarry.sources import files as io
 from quarry.tables import read_table
@@ -133,3 +134,31 @@ def log_hourly_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(s.between(200, 299)).alias("ok_2xx"), F.count_if(s.between(300, 399)).alias("redirect_3xx"),
         F.count_if(s.between(400, 499)).alias("client_4xx"), F.count_if(s.between(500, 599)).alias("server_5xx"),
         (F.count_if(s.between(500, 599)) / F.count(F.lit(1))).alias("error_share"))
+
+
+LOG_VISITOR_SESSIONS_SQL = PARSED_LOGS_SQL + """
+, flagged AS (
+  SELECT *, CASE WHEN time - lag(time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM parsed_logs WINDOW w AS (PARTITION BY ip ORDER BY time)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY time RANGE UNBOUNDED PRECEDING) AS visit FROM flagged
+)
+SELECT ip, min(time) AS visit_start, max(time) AS visit_end, count(*) AS requests,
+       count(DISTINCT endpoint) AS endpoints, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY ip, visit
+"""
+
+
+def log_visitor_sessions(spark: SparkSession, base_dir: str, silence_s: int = 1800) -> DataFrame:
+    """Visits of each IP: its requests with no more than ``silence_s`` seconds between one and the next.
+
+    Log times are whole seconds. The seconds in which an IP was active are
+    numbered by visit first, block by block, so a very busy IP isn't tied to one task.
+    """
+    logs = parsed_logs(spark, base_dir).withColumn("second", F.unix_seconds("time"))
+    active = next_in_order(logs.select("ip", "second").distinct(), ["ip"], "second", "next")
+    ends = F.coalesce(F.col("next") - F.col("second") > silence_s, F.lit(False)).cast("int")
+    visits = prefix_sum(active.select("ip", "second", ends.alias("ends")), ["ip"], "second", "ends", "visit")
+    return logs.join(visits.select("ip", "second", "visit"), ["ip", "second"]).groupBy("ip", "visit").agg(
+        F.min("time").alias("visit_start"), F.max("time").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("endpoint").alias("endpoints"), F.sum("bytes").alias("bytes")).drop("visit")

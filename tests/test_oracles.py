@@ -79,6 +79,13 @@ CASES = {
     "vector_analogy": (embeddings.vector_analogy, embeddings.VECTOR_ANALOGY_SQL),
     "embedding_standard_scale": (embeddings.embedding_standard_scale, embeddings.EMBEDDING_STANDARD_SCALE_SQL),
     "purchase_repeat_customers": (retail.purchase_repeat_customers, retail.PURCHASE_REPEAT_CUSTOMERS_SQL),
+    "order_symbol_hourly_vwap": (orders.order_symbol_hourly_vwap, orders.ORDER_SYMBOL_HOURLY_VWAP_SQL),
+    "log_visitor_sessions": (weblogs.log_visitor_sessions, weblogs.LOG_VISITOR_SESSIONS_SQL),
+    "product_basket_pairs": (retail.product_basket_pairs, retail.PRODUCT_BASKET_PAIRS_SQL),
+    "book_key_words": (books.book_key_words, books.BOOK_KEY_WORDS_SQL),
+    "phonebook_history": (phonebook.phonebook_history, phonebook.PHONEBOOK_HISTORY_SQL),
+    "film_credits_import": (films.film_credits_import, films.FILM_CREDITS_IMPORT_SQL),
+    "actor_separation": (films.actor_separation, films.ACTOR_SEPARATION_SQL),
 }
 
 
