@@ -31,7 +31,7 @@ def column_setters(writes: DataFrame, key: str, columns: Sequence[str], order: S
         *[F.when(sets[c], stamp).alias(f"_at_{c}") for c in columns])
 
 
-def fold_setters(setters: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def fold_setters(setters: DataFrame, key: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Per key, each column's latest set value with its stamp (stored form)."""
     aggs = []
     for c in columns:
@@ -51,25 +51,6 @@ def present(stored: DataFrame, key: str, columns: Sequence[str], last: str = "la
     return stored.select(key, *columns, F.col("_last").alias(last))
 
 
-def merge(stored: DataFrame, writes: DataFrame, key: str, columns: Sequence[str], order: Sequence[str],
-          partitions: int | None = None) -> DataFrame:
-    """Merge new writes into a stored table (in stored form); idempotent for repeated writes.
-
-    With ``partitions`` the rows are hash-partitioned by key into that many
-    parts, and the per-key fold reuses that partitioning (one shuffle).
-    """
-    new = column_setters(writes, key, columns, order)
-    both = stored.select(*new.columns).unionByName(new)
-    if partitions is not None:
-        both = both.repartition(partitions, key)
-    return fold_setters(both, key, columns)
-
-
-def empty_stored(spark, key_type: str, columns: Sequence[str], stamp_type: str, last_type: str) -> DataFrame:
-    fields = [f"_last {last_type}"] + [f"{c} string" for c in columns] + [f"_at_{c} {stamp_type}" for c in columns]
-    return spark.createDataFrame([], f"person_id {key_type}, " + ", ".join(fields))
-
-
 def upsert(table: DataFrame, rows: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:
     """Insert ``rows``; an existing key is replaced.  Duplicate keys in ``rows`` keep the last by ``order``."""
     keys = list(key)

@@ -313,3 +313,24 @@ def book_key_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     scored = counts.join(held, ["lang", "word"]).join(books, "lang").withColumn("score", score).filter("score > 0")
     top = top_k_per_group(scored, ["book_id", "lang"], [F.desc("score"), "word"], k)
     return top.select("book_id", "lang", "rank", "word", "occurrences", "score")
+
+
+LEXICON_EXPAND_SQL = r"""
+WITH words AS (SELECT DISTINCT unnest(regexp_extract_all(lower(value), '\p{L}+')) AS word FROM book_lines WHERE lang = 'en'),
+related AS (
+  SELECT DISTINCT lower(word) AS word, sense_id, lower(target) AS target FROM lexicon
+  WHERE relation = 'synonym' AND lower(word) <> lower(target)
+)
+SELECT word, coalesce(list(DISTINCT target ORDER BY target) FILTER (WHERE target IS NOT NULL), []) AS targets,
+       count(target) AS raw_count, count(DISTINCT target) AS distinct_count
+FROM words LEFT JOIN related USING (word) GROUP BY word
+"""
+
+
+def lexicon_expand(spark: SparkSession, base_dir: str, relation: str = "synonym") -> DataFrame:
+    """Terms related to each word of the English books over all its senses, the word itself left out; case doesn't matter."""
+    lines = read_table(spark, base_dir, "book_lines", ["lang", "value"]).filter("lang = 'en'")
+    words = lines.select(F.explode(letter_words(F.col("value"))).alias("word"))
+    lexicon = read_table(spark, base_dir, "lexicon", ["word", "sense_id", "relation", "target"]).select(
+        F.lower("word").alias("word"), "sense_id", "relation", F.lower("target").alias("target"))
+    return T.lexicon_expand(words, lexicon.filter("word <> target").distinct(), relation)

@@ -16,8 +16,8 @@ from quarry.tables import read_table
 PERSON_COLUMNS = ["first_name", "last_name", "city", "cell1", "cell2", "cell3"]
 ORDER = ["written_at", "write_id"]
 STAMP_TYPE = "struct<written_at:timestamp,write_id:bigint>"
-# Stored bytes per partition of a daily merge: a small table merges in one task.
-PART_BYTES = 64 << 20
+# Files that one day's part may have at most.
+PARTS_PER_DAY = 4
 
 PHONEBOOK_CURRENT_SQL = """
 WITH w AS (SELECT DISTINCT ON (write_id) * FROM phone_writes ORDER BY write_id),
@@ -90,13 +90,11 @@ def phone_writes_intersect(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class DailyMerge:
-    """A stored keyed table merged one day of writes at a time, idempotently.
+    """A stored keyed table made of one part per day, which holds what that day's writes set.
 
-    Merging day D reads the version of the latest merged day, folds in D's
-    writes and writes version D; only then is the marker ``merged_days/D``
-    created.  A logged day is never merged again, and a run stopped before the
-    marker is redone from the previous version, so a restart gives the same
-    table.  Days are merged in calendar order.
+    Reading folds the parts of all merged days, so days may arrive in any
+    order. A day counts once its marker ``merged_days/<day>`` exists and is then
+    never merged again; a run stopped before that writes the same part anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -106,54 +104,36 @@ class DailyMerge:
     def merged_days(self) -> list[str]:
         return fs.list_names(self.spark, f"{self.folder}/merged_days")
 
-    def stored(self) -> DataFrame:
-        days = self.merged_days()
-        if not days:
-            return K.empty_stored(self.spark, "bigint", PERSON_COLUMNS, STAMP_TYPE, "timestamp")
-        return self.spark.read.parquet(f"{self.folder}/versions/{days[-1]}")
-
-    def merge_day(self, day: str, writes: DataFrame) -> bool:
-        """Merge the writes of one ``yyyy-MM-dd`` day; returns False when it was already merged."""
-        if fs.exists(self.spark, f"{self.folder}/merged_days/{day}"):
-            return False
-        todays = writes.filter(F.col("_day") == F.lit(day).cast("date")).drop("_day")
-        days = self.merged_days()
-        stored_bytes = fs.content_bytes(self.spark, f"{self.folder}/versions/{days[-1]}") if days else 0
-        parts = 1 + stored_bytes // PART_BYTES
-        merged = K.merge(self.stored(), todays, "person_id", PERSON_COLUMNS, ORDER, partitions=parts)
-        merged.write.mode("overwrite").parquet(f"{self.folder}/versions/{day}")
-        fs.write_marker(self.spark, f"{self.folder}/merged_days/{day}", day)
-        return True
+    def merge(self, writes: DataFrame, most_days: int | None = None) -> list[str]:
+        """Merge the days of ``writes`` that are new, or the first ``most_days`` of them, in one job; returns them."""
+        day = F.to_date("written_at")
+        days = [row.day.isoformat() for row in writes.select(day.alias("day")).distinct().orderBy("day").collect()]
+        merged = set(self.merged_days())
+        new = [name for name in days if name not in merged][:most_days]
+        if new:
+            setters = K.column_setters(writes.filter(day.cast("string").isin(new)), "person_id", PERSON_COLUMNS, ORDER)
+            parts = K.fold_setters(setters.withColumn("day", F.to_date("_last")), ["person_id", "day"], PERSON_COLUMNS)
+            parts.repartition("day", F.pmod(F.xxhash64("person_id"), F.lit(PARTS_PER_DAY))).write.partitionBy("day").option(
+                "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{self.folder}/days")
+        for name in new:
+            fs.write_marker(self.spark, f"{self.folder}/merged_days/{name}", name)
+        return new
 
     def current(self) -> DataFrame:
-        return K.present(self.stored(), "person_id", PERSON_COLUMNS)
-
-
-def run_daily_merge(spark: SparkSession, writes: DataFrame, folder: str, stop_after: int | None = None) -> DailyMerge:
-    """Merge every day of ``writes`` in calendar order, skipping days already merged.
-
-    The write log is cached once with its calendar day, so each day's merge
-    reads only the stored version and the cached rows of that day.
-    """
-    book = DailyMerge(spark, folder)
-    dated = writes.withColumn("_day", F.to_date("written_at")).persist()
-    days = [r[0].isoformat() for r in dated.select("_day").distinct().orderBy("_day").collect()]
-    done = 0
-    for day in days:
-        if stop_after is not None and done >= stop_after:
-            break
-        if book.merge_day(day, dated):
-            done += 1
-    dated.unpersist()
-    return book
+        columns = [f"{c} string, _at_{c} {STAMP_TYPE}" for c in PERSON_COLUMNS]
+        schema = ", ".join(["person_id bigint", "_last timestamp", *columns, "day date"])
+        merged = self.merged_days()
+        if merged:
+            parts = self.spark.read.schema(schema).parquet(f"{self.folder}/days").filter(F.col("day").cast("string").isin(merged))
+        else:
+            parts = self.spark.createDataFrame([], schema)
+        return K.present(K.fold_setters(parts, "person_id", PERSON_COLUMNS), "person_id", PERSON_COLUMNS)
 
 
 def phonebook_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge each calendar day's writes into a stored table; a rerun of a merged day changes nothing."""
-    writes = phone_writes(spark, base_dir)
-    folder = run_dir(spark, "phonebook")
-    book = run_daily_merge(spark, writes, folder)
-    run_daily_merge(spark, writes, folder)
+    """Merge each calendar day's writes into a stored table; a day that is merged already changes nothing."""
+    book = DailyMerge(spark, run_dir(spark, "phonebook"))
+    book.merge(phone_writes(spark, base_dir))
     return book.current()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources.fs import exists
@@ -55,3 +56,13 @@ def read_batches(spark, folder: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     names = [part.strip().split()[0] for part in schema.split(",")]
     return spark.read.schema(schema).parquet(folder).select(*names)
+
+
+def latest_rows(spark, folder: str, schema: str, keys: list[str]) -> DataFrame:
+    """The last row written for each of ``keys`` by the batches of an update-mode stream."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(folder)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*keys, "latest.*").select(*[c for c in rows.columns if c != "batch"])

@@ -21,3 +21,12 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False)
             .parquet(folder))
+
+
+def text_stream(spark: SparkSession, folder: str, schema: str, separator: str = ",", files_per_batch: int = 1) -> DataFrame:
+    """New delimited text files in ``folder`` as an unbounded table typed by ``schema``, oldest first."""
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", False)
+            .option("sep", separator)
+            .csv(folder))

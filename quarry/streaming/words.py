@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_words
-from quarry.streaming.runner import overwrite_result, per_batch, read_batches, run_available
+from quarry.streaming.runner import latest_rows, per_batch, read_batches, run_available
 from quarry.streaming.sources import BOOK_LINES_SCHEMA, file_stream
 
 
-def running_word_count(spark: SparkSession, landing: str, out: str, files_per_batch: int = 8) -> DataFrame:
-    """Cumulative occurrences of every white-space word, kept in checkpointed state between batches."""
+def running_word_count(spark: SparkSession, landing: str, out: str, files_per_batch: int = 8, prefix: str = "") -> DataFrame:
+    """Cumulative occurrences of every white-space word that starts with ``prefix``, kept in checkpointed state.
+
+    A micro-batch writes the words that it changed.
+    """
     lines = file_stream(spark, landing, BOOK_LINES_SCHEMA, files_per_batch)
-    counts = lines.select(F.explode(whitespace_words(F.col("value"))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences"))
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(overwrite_result(f"{out}/result")),
+    words = lines.select(F.explode(whitespace_words(F.col("value"))).alias("word")).filter(F.col("word").startswith(prefix))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(per_batch(f"{out}/batches", lambda batch, _: batch)),
                   f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return latest_rows(spark, f"{out}/batches", "word string, occurrences bigint", ["word"])
 
 
 def batch_word_count(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:

@@ -82,6 +82,7 @@ CASES = {
     "order_symbol_hourly_vwap": (orders.order_symbol_hourly_vwap, orders.ORDER_SYMBOL_HOURLY_VWAP_SQL),
     "log_visitor_sessions": (weblogs.log_visitor_sessions, weblogs.LOG_VISITOR_SESSIONS_SQL),
     "product_basket_pairs": (retail.product_basket_pairs, retail.PRODUCT_BASKET_PAIRS_SQL),
+    "lexicon_expand": (books.lexicon_expand, books.LEXICON_EXPAND_SQL),
     "book_key_words": (books.book_key_words, books.BOOK_KEY_WORDS_SQL),
     "phonebook_history": (phonebook.phonebook_history, phonebook.PHONEBOOK_HISTORY_SQL),
     "film_credits_import": (films.film_credits_import, films.FILM_CREDITS_IMPORT_SQL),
