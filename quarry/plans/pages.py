@@ -58,13 +58,13 @@ def page_evergreen_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         VectorAssembler(inputCols=["category_block", *NUMBERS], outputCol="features"),
     ]).fit(pages)
     labelled = shaping.transform(pages.filter("label is not null"))
-    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=7, probabilityCol="scores").fit(labelled.filter("url_id % 5 <> 0"))
+    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=7).fit(labelled.filter("url_id % 5 <> 0"))
     model = PipelineModel(stages=[*shaping.stages, trees])
     model.write().save(f"{out}/model")
 
     tested = trees.transform(labelled.filter("url_id % 5 = 0"))
     accuracy = tested.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     M.write_report(spark, {"accuracy": accuracy, **M.binary_areas(tested, "label", "rawPrediction")}, f"{out}/report")
-    probability = F.element_at(vector_to_array("scores"), 2)
+    probability = F.element_at(vector_to_array("probability"), 2)
     return model.transform(pages).select("url_id", "label", vector_to_array("features").alias("features"), probability.alias("probability"),
                                          (probability >= 0.5).cast("int").alias("prediction"))
