@@ -36,11 +36,3 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-
-
-def content_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files below ``path`` (0 when absent)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())

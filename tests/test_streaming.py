@@ -85,3 +85,24 @@ def test_message_payload_round_trip(spark):
     lines = message_lines(batched).withColumn("file_name", F.lit("bus")).withColumn("line_no", F.lit(0))
     ok, bad = split_orders(lines)
     assert ok.count() == 2 and bad.count() == 0
+
+
+def test_positions_resume_and_keep_their_extremes(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    _orders_file(landing, "a", ["2026-03-02 10:00:00,1,7,ABC,5,1.5,B", "2026-03-02 09:00:00,2,7,ABC,9,1.5,S"], 1_700_000_000, t0)
+    S.client_positions(spark, landing, out)
+    _orders_file(landing, "b", ["2026-03-02 10:00:00,3,7,ABC,6,1.5,B", "2026-03-02 10:00:00,4,8,ABC,1,1.5,S"], 1_700_000_001, t0)
+    rows = {r.client_id: tuple(r)[2:] for r in S.client_positions(spark, landing, out).collect()}
+    assert rows == {7: (3, 2, 5, -4), 8: (1, -1, 0, -1)}
+
+
+def test_order_delivered_again_after_a_restart_passes_once(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    line = "2026-03-02 10:00:00,1,7,ABC,5,1.5,B"
+    _orders_file(landing, "a", ["bad line", line, line], 1_700_000_000, t0)
+    S.deduplicated_orders(spark, landing, out)
+    _orders_file(landing, "b", [line, line.replace("1.5", "2.5")], 1_700_000_001, t0)
+    rows = S.deduplicated_orders(spark, landing, out).collect()
+    assert sorted((r.file_name, r.line_no, r.price) for r in rows) == [("a", 2, 1.5), ("b", 2, 2.5)]
