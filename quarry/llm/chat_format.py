@@ -25,15 +25,16 @@ def render_turn(role: Column, text: Column) -> Column:
 def parse(formatted: Column) -> Column:
     """Read a formatted conversation back into an array of ``(role, text)``.
 
-    The grammar is ``(START role newline text END newline)*``. A piece that does
-    not follow it has a null role.
+    The grammar is ``(START role newline text END newline)*``, and neither a role
+    nor a text holds ``START`` or ``END``. A piece that does not follow it has a null role.
     """
     pieces = F.slice(F.split(formatted, r"<\|im_end\|>\n", -1), F.lit(1), F.size(F.split(formatted, r"<\|im_end\|>\n", -1)) - 1)
 
     def turn(piece: Column) -> Column:
         line_end = F.instr(piece, "\n")
         role = F.substring(piece, F.lit(len(START) + 1), line_end - len(START) - 1)
-        return F.struct(F.when(F.startswith(piece, F.lit(START)) & (line_end > 0), unescape(role)).alias("role"),
+        stray = F.contains(piece, F.lit(END)) | (F.locate(START, piece, 2) > 0)
+        return F.struct(F.when(F.startswith(piece, F.lit(START)) & (line_end > 0) & ~stray, unescape(role)).alias("role"),
                         unescape(F.substring(piece, line_end + 1, F.length(piece))).alias("text"))
 
     return F.transform(pieces, turn)
@@ -44,9 +45,9 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     """One row per conversation: ``conv_id, formatted, turns``, where ``turns`` is read back from ``formatted``.
 
     Each turn is rendered as it is and parsed again. Where the parser does not
-    recover exactly that turn, its text is escaped, after which it always does:
-    an escaped text holds no ``<|`` and so no control string. Roles are always
-    escaped, since they end at a line break.
+    recover exactly that turn, as with any control string in the text, the text is
+    escaped, after which it always does: an escaped text holds no ``<|`` and so no
+    control string. Roles are always escaped, since they end at a line break.
 
     Turns are in order of their number, null first; equal numbers go by their
     rendered text. Null roles and texts count as empty. A conversation becomes one
