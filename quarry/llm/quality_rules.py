@@ -14,13 +14,15 @@ BOILERPLATE = ["all rights reserved", "accept cookies", "click here", "cookie po
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is not prose: symbols on many words, shouting, a menu, or page furniture.
+    """Whether a line is not prose: symbols on many words, shouting, no letters, a menu, or page furniture.
 
-    Lines without a word never fail, as there is nothing to lose.
+    Lines without a word never fail, as there is nothing to lose. Only letters with
+    case can shout, so a line with letters of a script without case does not, even if
+    it names something in capitals. Cherokee is mostly written in its upper case.
     """
     words = F.regexp_count(line, F.lit(WORD))
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    shouting = (words >= 3) & ~F.rlike(line, F.lit(r"\p{Ll}"))
+    shouting = (words >= 3) & ~F.rlike(line, F.lit(r"[\p{Ll}\p{Lo}\p{IsCherokee}]"))
     exclaiming = F.regexp_count(line, F.lit(r"!!")) * 5 > words
     menu = (words <= 8) & F.rlike(line, F.lit(r" [|»>·•] |\A\s*[|»>·•]")) & ~F.rlike(line, F.lit(r"[.!?]\s*\z"))
     furniture = (words <= 20) & F.rlike(F.lower(line), F.lit("|".join(BOILERPLATE)))

@@ -94,6 +94,19 @@ def test_quality_figures_and_line_rules(spark, rows):
     assert (kept[102], "###" in lines[101]) == (False, False)
 
 
+def test_only_scripts_with_case_can_shout(spark):
+    rng = random.Random(11)
+    scripts = ["النهر يجري قرب الطاحونة القديمة ثم يصل إلى البحر الواسع", "הנהר זורם ליד הטחנה הישנה ואז פונה אל הים הגדול",
+               "नदी पुरानी चक्की के पास से बहती हुई समुद्र तक जाती है", "강은 오래된 방앗간 옆을 지나 넓은 바다로 천천히 흘러 간다",
+               "แม่น้ำ ไหล ผ่าน โรงสี เก่า แล้ว เลี้ยว ไป สู่ ทะเล", "ᎠᎹ ᎤᏪᏴ ᎦᏙᎯ ᏧᏓᎴᏅᏓ ᎠᏂᏴᏫ ᎣᏏᏲ ᏩᏙ ᏣᎳᎩ ᎦᏬᏂᎯᏍᏗ"]
+    # Lines of shuffled words, so that few runs of words repeat; every other one names something in capitals.
+    clean = ["\n".join(" ".join(rng.sample(s.split(), 8) + ["USB"] * (k % 2)) for k in range(12)) for s in scripts]
+    loud = [text + "\nBUY IT NOW\nКУПИ ЭТО СЕЙЧАС\n12 34 56" for text in clean]
+    found = quality_rules.quality_verdicts(spark.createDataFrame(list(enumerate(clean + loud)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.kept, r.n_lost_words, r.clean_text) for r in sorted(found, key=lambda r: r.doc_id)] == [
+        (i, True, 9 * (i >= len(clean)), text) for i, text in enumerate(clean + clean)]
+
+
 def test_tokens_equal_the_library(spark, rows):
     library = Tokenizer.from_file(vocabulary())
     rng = random.Random(3)
