@@ -20,8 +20,10 @@ from quarry.tables import read_table
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept, unchanged."""
-    return quality_verdicts(docs).filter("kept").select("document.*")
+    """Documents that the quality rules accept, without their failed lines; ``n_chars`` is the length of what is left."""
+    kept = quality_verdicts(docs).filter("kept")
+    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return kept.select(*[cleaned.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

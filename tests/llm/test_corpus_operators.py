@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (bpe, chat_format, exact_dedup, mixing, near_duplicates, quality_rules, secret_scan, toxicity, url_rules,
                         web_archive)
 
@@ -107,6 +108,15 @@ def test_only_scripts_with_case_can_shout(spark):
         (i, True, 9 * (i >= len(clean)), text) for i, text in enumerate(clean + clean)]
 
 
+def test_kept_documents_lose_their_failed_lines(spark):
+    prose = "\n".join(" ".join(f"w{i}x{k}" for k in range(10)) for i in range(8))
+    texts = [f"HOME | ABOUT | NEWS\n{prose}\nAll rights reserved", prose, "too short"]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, n_chars long")
+    found = corpus_pipeline.keep_prose(spark, docs, "")
+    assert found.schema.names == docs.schema.names
+    assert sorted(map(tuple, found.collect())) == [(i, prose, "en", len(prose)) for i in range(2)]
+
+
 def test_tokens_equal_the_library(spark, rows):
     library = Tokenizer.from_file(vocabulary())
     rng = random.Random(3)
