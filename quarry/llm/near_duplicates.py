@@ -300,8 +300,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             edges = pd.DataFrame({"a": ids, "b": ids[link_block(block["shingles"].tolist(), similarity)]})
             yield edges[edges["a"] != edges["b"]]
 
-    # A small saved table of ids, so that Spark may broadcast it instead of moving all texts.
-    wanted = saved(close.select("doc_id").distinct().coalesce(1), "wanted")
+    # A saved table of ids, so that Spark may broadcast it, if it is small, instead of moving all texts.
+    wanted = saved(close.select("doc_id").distinct(), "wanted")
     sets_again = texts.join(wanted, "doc_id", "left_semi").mapInPandas(packed, "doc_id long, text binary")
     links = in_blocks(close.join(sets_again, "doc_id")).mapInPandas(link, "a long, b long")
     groups = firsts.join(connected(links).withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(

@@ -75,6 +75,18 @@ def test_near_copies_equal_brute_force(spark, rows):
     assert near_duplicates.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_ids_of_near_copies_are_written_by_many_tasks(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        near_duplicates.near_copies(spark.createDataFrame(rows, DOCS))
+    finally:
+        spark.conf.set(merging, before)
+    assert len(list((tmp_path / "near-copies" / "wanted").glob("part-*"))) > 1
+
+
 def test_quality_figures_and_line_rules(spark, rows):
     prose = "The river runs past the old mill and turns to the sea.\n"
     text = "".join(f"{i} {prose}" for i in range(12))
