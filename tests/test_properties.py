@@ -151,6 +151,16 @@ def test_score_and_tally_counts_every_vector(spark, sf001):
     assert embeddings.embedding_score_and_tally(spark, sf001).agg(F.sum("rows")).first()[0] == n
 
 
+def test_vectors_of_other_lengths_are_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(embeddings, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    vectors = [(i, [float(i % 2), float(i % 7), 1.0], i % 2) for i in range(40)] + [(40, [1.0], 1), (41, [], None), (42, None, 0)]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert embeddings.embedding_score_and_tally(spark, str(tmp_path)).agg(F.sum("rows")).first()[0] == 40
+    stored = f"{tmp_path}/embedding_classifier"
+    assert sorted(r.vec_id for r in spark.read.parquet(f"{stored}/rejects").collect()) == [40, 41]
+    assert sorted(map(tuple, spark.read.parquet(f"{stored}/lengths").collect())) == [(0, 1), (1, 1), (3, 40)]
+
+
 def test_model_comparison_and_sweep_ranges(spark, sf001):
     comp = embeddings.embedding_model_comparison(spark, sf001).collect()
     assert len(comp) == 6 and all(0 <= r["accuracy"] <= 1 and 0 <= r["auc"] <= 1 for r in comp)
