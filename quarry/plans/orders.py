@@ -7,11 +7,12 @@ named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.orders import ORDER_COLUMNS, split_orders
 from quarry.operators.relational import hash_code, remove_outliers
+from quarry.operators.windows import number_rows
 from quarry.session import run_dir, use_utc
 from quarry.sources import files as io
 from quarry.tables import read_table
@@ -186,14 +187,13 @@ FROM daily
 def order_client_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trading day and client: valid orders and traded value, ranked within the day.
 
-    The ranking window runs over one row per (day, client) after the
-    aggregation, not over order lines.
+    The days' clients are sorted into ranges, so a day with any number of clients spreads over many tasks.
     """
     orders = valid_orders(spark, base_dir)
     daily = orders.groupBy(F.to_date("time").alias("trade_date"), "client_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount") * F.col("price")).alias("traded_value"))
-    w = Window.partitionBy("trade_date").orderBy(F.desc("traded_value"), "client_id")
-    return daily.withColumn("day_rank", F.row_number().over(w).cast("int"))
+    ranked = number_rows(daily, ["trade_date"], [F.desc("traded_value"), "client_id"], "day_rank")
+    return ranked.withColumn("day_rank", (F.col("day_rank") + 1).cast("int"))
 
 
 ORDER_SYMBOL_HOURLY_VWAP_SQL = VALID_ORDERS_SQL + """
