@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from quarry.llm.common import id_and_text
 
-ARROW = {"array<int>": pa.list_(pa.int32()), "long": pa.int64(), "string": pa.string()}
+ARROW = {"array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()), "long": pa.int64(), "string": pa.string()}
 NONE = np.iinfo(np.int64).max
 PLACE_BITS = 32
 # Words that a worker remembers, and characters that it encodes at a time.
@@ -50,7 +50,9 @@ class Encoder:
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
         self.merged = np.array([vocabulary[a + b] for a, b in pairs])
+        # Pieces of text met lately with their ids, and those met before them.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ranks(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rank of each pair with its place in the low bits, so that the least value is the leftmost lowest rank."""
@@ -102,13 +104,9 @@ class Encoder:
     def split_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray]:
         """All words of the pieces in order, and the number of words in each piece.
 
-        Pieces joined by blanks are split in one call, and the blanks before a word tell its piece.
+        The pieces hold no white space. They are joined by blanks and split in one call; the blanks before a word tell its piece.
         """
-        joined = " ".join(pieces)
-        if len(joined.split()) != len(pieces):  # some piece is empty or holds white space of another kind
-            split = [[word for word, _ in self.split(self.normalize(piece))] if piece else [] for piece in pieces]
-            return [word for words in split for word in words], np.array([len(words) for words in split], dtype=np.int64)
-        text = self.normalize(joined)
+        text = self.normalize(" ".join(pieces))
         blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype="<u4") == 32)
         found = self.split(text)
         owners = np.searchsorted(blanks, [start for _, (start, _) in found])
@@ -119,8 +117,9 @@ class Encoder:
         plain = [piece for piece in new if piece.isalnum() or len(piece.split()) == 1 and piece == piece.strip()]
         odd = list(new.difference(plain))
         parts, sizes = self.split_pieces(plain)
-        more, other_sizes = self.split_pieces(odd)
-        parts, sizes, pieces = parts + more, np.append(sizes, other_sizes), plain + odd
+        more = [[word for word, _ in self.split(self.normalize(piece))] if piece else [] for piece in odd]
+        parts, sizes = parts + [word for words in more for word in words], np.append(sizes, [len(words) for words in more]).astype(np.int64)
+        pieces = plain + odd
         widths = np.array([max(2, 1 << (len(part) - 1).bit_length()) for part in parts], dtype=np.int64)
         encoded: list[bytes] = [b""] * len(parts)
         for width in np.unique(widths):
@@ -144,15 +143,26 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers."""
         if len(self.known) > MOST_WORDS:
-            self.known = {}
+            self.known, self.older = {}, self.known
         self.known.update({special: np.array([number], dtype="<u4").tobytes() for special, number in self.special.items()})
-        split = []
-        for text in texts:
-            parts = self.split_special.split(text) if any(special in text for special in self.special) else [text]
-            # Words never span white space, so blanks and line ends may cut the text.
-            split.append([piece for part in parts for piece in part.replace("\n", " ").split(" ")])
-        self.learn({piece for pieces in split for piece in pieces if piece not in self.known})
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        split = [self.split_special.split(text) if any(special in text for special in self.special) else [text] for text in texts]
+        # Words never span white space, nor a letter and the sign after it, so the text may be cut there.
+        parts = pc.replace_substring(pa.array([part for own in split for part in own], type=pa.string()), "\n", " ")
+        pieces = pc.split_pattern(pc.replace_substring_regex(parts, r"([A-Za-z])([.,!?;:])", r"\1 \2"), " ")
+        coded = pieces.flatten().dictionary_encode()
+        distinct, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        new = {piece for piece in distinct if piece not in self.known}
+        self.known.update({piece: self.older[piece] for piece in new if piece in self.older})
+        self.learn(new - self.older.keys())
+        encoded = [self.known[piece] for piece in distinct]
+        # Copy the ids of each distinct piece to all places where it stands.
+        lengths = np.array([len(own) // 4 for own in encoded], dtype=np.int64)
+        starts, counts = np.cumsum(lengths) - lengths, lengths[at]
+        ends = np.cumsum(counts)
+        places = np.repeat(starts[at] - ends + counts, counts) + np.arange(counts.sum())
+        ids = np.frombuffer(b"".join(encoded), dtype="<u4")[places]
+        last = pieces.offsets.to_numpy()[np.cumsum([len(own) for own in split], dtype=np.int64)]
+        return [own.tobytes() for own in np.split(ids, np.append(0, ends)[last[:-1]])] if texts else []
 
     def encode_long(self, text: str) -> bytes:
         """The same for one text of any length, which is cut at blanks."""
