@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, exact_dedup, mixing, near_duplicates, quality_rules, secret_scan, toxicity, url_rules, web_archive
+from quarry.llm import bpe, exact_dedup, mixing, near_duplicates, packing, quality_rules, secret_scan, toxicity, url_rules, web_archive
 from quarry.session import run_dir
 from quarry.tables import read_table
 
@@ -77,3 +77,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document, by source weights of 5, 2 and 1 in turn."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents", ["doc_id", "text", "source"]), SOURCE_WEIGHTS)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's tokens go in training sequences of 4,096 ids; id 1 closes a document."""
+    return packing.pack_documents(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), vocabulary_path(), end_id=1)
