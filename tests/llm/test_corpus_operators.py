@@ -121,12 +121,29 @@ def test_only_scripts_with_case_can_shout(spark):
 
 
 def test_kept_documents_lose_their_failed_lines(spark):
-    prose = "\n".join(" ".join(f"w{i}x{k}" for k in range(10)) for i in range(8))
-    texts = [f"HOME | ABOUT | NEWS\n{prose}\nAll rights reserved", prose, "too short"]
+    prose = ["\n".join(" ".join(f"w{i}x{k}y{n}" for k in range(10)) for i in range(8)) for n in range(30)]
+    texts = [f"HOME | ABOUT | NEWS\n{text}\nAll rights reserved" for text in prose] + [prose[0], "too short"]
     docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, n_chars long")
     found = corpus_pipeline.keep_prose(spark, docs, "")
     assert found.schema.names == docs.schema.names
-    assert sorted(map(tuple, found.collect())) == [(i, prose, "en", len(prose)) for i in range(2)]
+    assert sorted(map(tuple, found.collect())) == [(i, text, "en", len(text)) for i, text in enumerate([*prose, prose[0]])]
+
+
+def test_prose_lines_stay_and_furniture_goes(spark):
+    plain = ["The catalog in the library listed every book.", "Her blog in those days was popular.", "We read more books in the winter than in summer.",
+             "He had to sign up for the army that spring.", "It cost $20.", "Apples cost $2, pears $3 and plums $4 a kilo.",
+             "Sales rose 5% in May & June.", "# Chapter one", "• fresh milk and eggs", "Wow!! That was great.", "x"]
+    furniture = ["Startseite | Über uns | Kontakt", "Mit der Nutzung stimmen Sie den Bedingungen zu", "=== *** ===", "Buy now!! Only today!! Hurry!!"]
+    story = lambda n: [" ".join(f"w{n}a{i}b{k}" for k in range(9)) + "." for i in range(12)]
+    texts = ["\n".join([*story(n)[:6], *furniture, *plain, *story(n)[6:]]) if n == 0 else "\n".join([*story(n)[:n % 12], furniture[1], *story(n)[n % 12:]])
+             for n in range(40)]
+    # Many copies of one text, which differ in a last line only: their lines recur, but always side by side.
+    texts += ["\n".join([*story(99), f"copy {n}"]) for n in range(60)]
+    found = {r.doc_id: r for r in quality_rules.quality_verdicts(
+        spark.createDataFrame([(i, text, 7) for i, text in enumerate(texts)], "doc_id long, text string, line int")).collect()}
+    assert found[0].clean_text.split("\n") == [*story(0)[:6], *plain, *story(0)[6:]]
+    assert all(found[i].clean_text.split("\n") == story(i) for i in range(1, 40))
+    assert all(found[i].kept and found[i].n_lost_words == 0 for i in range(40, 100))
 
 
 def test_tokens_equal_the_library(spark, rows):
