@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import shlex
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +80,51 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], schema: str)
             yield pd.DataFrame(out) if out else pd.DataFrame(columns=[p.strip().split()[0] for p in schema.split(",")])
 
     return df.mapInPandas(expand, schema)
+
+
+def merge_summaries(df: DataFrame, summarise: Callable[[pd.DataFrame], pd.DataFrame],
+                    merge: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, at_once: int = 64) -> DataFrame:
+    """One summary of all rows by a caller's functions: ``summarise`` a batch, and ``merge`` two summaries into one.
+
+    Each task merges its batches as they come, so it holds two summaries. Those
+    of the tasks are then merged ``at_once`` to a group, until one is left. The
+    summaries must be of bounded size, whatever they are made of.
+    """
+    def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        whole = None
+        for batch in batches:
+            whole = summarise(batch) if whole is None else merge(whole, summarise(batch))
+        if whole is not None:
+            yield whole
+
+    def of_group(summaries: pd.DataFrame) -> pd.DataFrame:
+        group = summaries["_part"].iloc[0] // at_once
+        parts = [part.drop(columns="_part") for _, part in summaries.groupby("_part")]
+        return reduce(merge, parts).assign(_part=group)
+
+    parts = df.rdd.getNumPartitions()
+    summaries = df.mapInPandas(of_task, schema).withColumn("_part", F.spark_partition_id().cast("long"))
+    while parts > 1:
+        summaries = summaries.groupBy(F.floor(F.col("_part") / at_once)).applyInPandas(of_group, f"{schema}, _part long")
+        parts = -(-parts // at_once)
+    return summaries.drop("_part")
+
+
+def heavy_items(df: DataFrame, item: str, weight: str, share: float) -> DataFrame:
+    """Every ``item`` that may hold more than ``share`` of all ``weight``, in one pass; some others may come along.
+
+    A summary keeps the heaviest items. When there are more than ``1 / share``, the
+    weight of the next one is taken off them all. So an item loses less than the share in all,
+    and one above it is never lost. Weights are whole numbers, none below 0.
+    """
+    most = int(1 / share)
+
+    def trim(sums: pd.Series) -> pd.DataFrame:
+        sums = sums.sort_values(ascending=False)
+        if len(sums) > most:
+            sums = sums.iloc[:most] - sums.iloc[most]
+        return sums[sums > 0].rename(weight).rename_axis(item).reset_index()
+
+    add = lambda rows: trim(rows.groupby(item)[weight].sum())
+    kind = df.schema[item].dataType.simpleString()
+    return merge_summaries(df.select(item, weight), add, lambda a, b: add(pd.concat([a, b])), f"{item} {kind}, {weight} long").select(item)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import keyed as K
@@ -153,3 +154,43 @@ GROUP BY a.write_id, a.person_id, a.written_at
 def phonebook_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each person's row, with the time from which and until which it held."""
     return K.versions(phone_writes(spark, base_dir).dropDuplicates(["write_id"]), "person_id", PERSON_COLUMNS, ORDER)
+
+
+PHONEBOOK_CHANGE_LOG_SQL = """
+WITH w AS (SELECT DISTINCT ON (write_id) * FROM phone_writes ORDER BY write_id),
+s AS (
+""" + " UNION ALL\n".join(
+    f"  SELECT write_id, person_id, written_at, '{c}' AS column_name, {c} AS new_value FROM w WHERE kind = 'insert' OR list_contains(set_columns, '{c}')"
+    for c in PERSON_COLUMNS) + """
+), b AS (SELECT *, lag(new_value) OVER (PARTITION BY person_id, column_name ORDER BY written_at, write_id) AS old_value FROM s)
+SELECT write_id, person_id, written_at, column_name, old_value, new_value FROM b WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+@F.udtf(returnType="column_name string, new_value string")
+class SetValues:
+    """One row for each column that a write sets, with the value it sets."""
+
+    def eval(self, kind: str, set_columns: list[str], values: Row) -> Iterator[tuple[str, str | None]]:
+        for column in PERSON_COLUMNS:
+            if kind == "insert" or column in (set_columns or ()):
+                yield column, values[column]
+
+
+def phonebook_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every single value that a write really changed, with the value before and after.
+
+    A table function turns a write into one row per column that it sets. The
+    value before is that of the person's last write to the column. A write
+    delivered twice finds its own value there, so the second one changes nothing.
+    """
+    spark.udtf.register("set_values", SetValues)
+    writes = phone_writes(spark, base_dir).select(
+        "write_id", "person_id", "written_at", "kind", "set_columns", F.struct(*PERSON_COLUMNS).alias("person"))
+    values = spark.sql("""
+        SELECT write_id, person_id, written_at, column_name, new_value
+        FROM {writes} AS writes, LATERAL set_values(writes.kind, writes.set_columns, writes.person)""", writes=writes)
+    earlier = Window.partitionBy("person_id", "column_name").orderBy(*ORDER)
+    return (values.withColumn("old_value", F.lag("new_value").over(earlier))
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("write_id", "person_id", "written_at", "column_name", "old_value", "new_value"))

@@ -13,6 +13,7 @@ from quarry.operators.relational import bags_equal, bernoulli_sample, dense_inde
 from quarry.session import run_dir
 from quarry.sources import catalog
 from quarry.sources import files as io
+from quarry.sources.quoted_csv import read_quoted_csv
 from quarry.tables import read_table
 
 PURCHASE_COLUMNS = ["receipt_id", "tx_date", "tx_time", "customer_id", "product_id", "quantity", "price_paid"]
@@ -353,3 +354,37 @@ def product_basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
         "product_a", "product_b", "baskets", (F.col("baskets") / F.col("n_a")).alias("confidence_ab"),
         (F.col("baskets") / F.col("n_b")).alias("confidence_ba"),
         (F.col("baskets") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+ORDERS = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz, "
+          "o_orderpriority string")
+LINE_ITEMS = ("l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, l_extendedprice double, "
+              "l_discount double, l_tax double, l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz")
+
+SALES_ORDER_RECONCILE_SQL = """
+WITH l AS (
+  SELECT l_orderkey, count(*) AS line_count, coalesce(sum(l_extendedprice * (1 - l_discount) * (1 + l_tax)), 0) AS lines_total
+  FROM lineitem GROUP BY l_orderkey
+)
+SELECT coalesce(o_orderkey, l_orderkey) AS order_key, o_orderkey IS NOT NULL AS has_order, o_totalprice AS order_total,
+       coalesce(line_count, 0) AS line_count, coalesce(lines_total, 0) AS lines_total
+FROM orders FULL JOIN l ON o_orderkey = l_orderkey
+"""
+
+
+def reconcile_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order's stated total beside the number and sum of its lines, for orders or lines without the other too."""
+    due = F.col("l_extendedprice") * (1 - F.col("l_discount")) * (1 + F.col("l_tax"))
+    sums = lines.groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("line_count"), F.sum(due).alias("lines_total"))
+    return orders.join(sums, F.col("o_orderkey") == F.col("l_orderkey"), "full").select(
+        F.coalesce("o_orderkey", "l_orderkey").alias("order_key"), F.col("o_orderkey").isNotNull().alias("has_order"),
+        F.col("o_totalprice").alias("order_total"), F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        F.coalesce("lines_total", F.lit(0.0)).alias("lines_total"))
+
+
+def load_sales(spark: SparkSession, orders_path: str, lines_path: str, database: str, buckets: int = 32) -> DataFrame:
+    """Load delivered text files of orders and their lines into lasting tables of ``database``, and reconcile the two."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    orders = catalog.load_bucketed_table(read_quoted_csv(spark, orders_path, ORDERS), f"{database}.sales_orders", "o_orderkey", buckets)
+    lines = catalog.load_bucketed_table(read_quoted_csv(spark, lines_path, LINE_ITEMS), f"{database}.sales_lines", "l_orderkey", buckets)
+    return reconcile_orders(orders, lines)

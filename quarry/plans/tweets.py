@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.json_profile import json_profile
 from quarry.operators.relational import first_per_group, top_k
 from quarry.operators.udfs import register_text_length
 from quarry.session import run_dir, use_utc
@@ -12,13 +13,14 @@ from quarry.tables import read_table
 
 # Declared post schema; the corrupt-record column catches lines that fail to parse or bind.
 POST_SCHEMA = (
-    "id bigint, createdAt timestamp, text string, retweetCount bigint, "
+    "id bigint, createdAt string, text string, retweetCount bigint, "
     "user struct<id: bigint, name: string, favouritesCount: bigint>, lang string, _corrupt_record string"
 )
+# A date and time with its zone; Spark reads any number of fraction digits.
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX",
     "allowNumericLeadingZeros": "false",
 }
 
@@ -90,7 +92,9 @@ def bind_posts(lines: DataFrame, line: str = "line") -> DataFrame:
     alone = F.json_array_length(F.concat(F.lit("["), F.col(line), F.lit("]"))) == 1
     is_object = F.col(line).rlike(r"^\s*\{") & alone
     bound = is_object & F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull() & F.col("_p.id").isNotNull()
-    return p.withColumn("_bound", F.coalesce(bound, F.lit(False)))
+    told = F.col("_p.createdAt")
+    timely = told.isNull() | (F.rlike(told, F.lit(INSTANT)) & told.try_cast("timestamp").isNotNull())
+    return p.withColumn("_bound", F.coalesce(bound & timely, F.lit(False)))
 
 
 def typed_posts(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -98,7 +102,7 @@ def typed_posts(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_p.user.id").alias("id"), F.col("_p.user.name").alias("name"),
         F.col("_p.user.favouritesCount").alias("favourites_count")))
     return bound.filter("_bound").select(
-        *keep, F.col("_p.id").alias("id"), F.col("_p.createdAt").alias("created_at"), F.col("_p.text").alias("text"),
+        *keep, F.col("_p.id").alias("id"), F.col("_p.createdAt").try_cast("timestamp").alias("created_at"), F.col("_p.text").alias("text"),
         F.col("_p.retweetCount").alias("retweet_count"), user.alias("user"), F.col("_p.lang").alias("lang"))
 
 
@@ -148,3 +152,10 @@ def tweet_json_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = F.json_object_keys(F.col("line"))
     return checked.select(F.col("_p.id").alias("id"), F.coalesce(F.array_contains(keys, "geo"), F.lit(False)).alias("has_geo"),
                           F.col("_p.user.name").alias("user_name"), F.col("_p.lang").alias("lang"))
+
+
+def tweet_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field path found in the posts, with its types and how many posts hold each; other lines are stored as a count."""
+    out = run_dir(spark, "tweet_field_profile")
+    json_profile(tweet_lines(spark, base_dir), "line").write.parquet(out)
+    return spark.read.parquet(out).filter("path is not null")

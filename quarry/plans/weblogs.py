@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.weblogs import LOG_COLUMNS, split_logs
 from quarry.operators.relational import top_k
+from quarry.operators.udfs import heavy_items
 from quarry.operators.windows import next_in_order, prefix_sum
 from quarry.session import run_dir, use_utc
 from quarry.sources import files as io
@@ -162,3 +163,24 @@ def log_visitor_sessions(spark: SparkSession, base_dir: str, silence_s: int = 18
     return logs.join(visits.select("ip", "second", "visit"), ["ip", "second"]).groupBy("ip", "visit").agg(
         F.min("time").alias("visit_start"), F.max("time").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
         F.count_distinct("endpoint").alias("endpoints"), F.sum("bytes").alias("bytes")).drop("visit")
+
+
+LOG_BANDWIDTH_CLIENTS_SQL = PARSED_LOGS_SQL + """
+SELECT ip, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes, sum(bytes) / (SELECT sum(bytes) FROM parsed_logs) AS share
+FROM parsed_logs GROUP BY ip HAVING 100 * sum(bytes) > (SELECT sum(bytes) FROM parsed_logs)
+"""
+
+
+def log_bandwidth_clients(spark: SparkSession, base_dir: str, per_cent: int = 1) -> DataFrame:
+    """Clients that take more than ``per_cent`` of all bytes served.
+
+    A first pass finds the few that may do so; only those are then counted
+    exactly, together with the sum of all others.
+    """
+    logs = parsed_logs(spark, base_dir).select("ip", "bytes")
+    candidates = heavy_items(logs, "ip", "bytes", per_cent / 100).withColumnRenamed("ip", "client")
+    sums = logs.join(F.broadcast(candidates), F.col("ip") == F.col("client"), "left").groupBy("client").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+    total = F.sum("bytes").over(Window.partitionBy())
+    return (sums.withColumn("total", total).filter(F.col("client").isNotNull() & (100 * F.col("bytes") > per_cent * F.col("total")))
+            .select(F.col("client").alias("ip"), "requests", "bytes", (F.col("bytes") / F.col("total")).alias("share")))

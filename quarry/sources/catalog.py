@@ -42,3 +42,14 @@ def create_and_load_table(spark: SparkSession, name: str, schema: str, path: str
     rows = spark.read.schema(schema).option("sep", sep).csv(path)
     rows.write.insertInto(name)
     return spark.table(name)
+
+
+def load_bucketed_table(rows: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Create the catalogue table ``name`` if absent, add ``rows`` to it, and return it.
+
+    Its files are dealt out and sorted by ``key``, so that tables with as many
+    buckets join and group by their keys without a shuffle, in this session and later ones.
+    """
+    (rows.repartition(buckets, key).write.mode("append").format("parquet")
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    return rows.sparkSession.table(name)

@@ -65,13 +65,15 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def parse_records(lines: pa.Array, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Typed rows of whole records, given as lines or as texts with line breaks."""
+    """Typed rows of whole records, given as lines or as texts with line breaks. Times are in UTC."""
     if len(lines):
+        kinds = {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in fields}
         text = "\n".join(lines.to_numpy(zero_copy_only=False)).encode() + b"\n"
-        yield from csv.read_csv(
+        table = csv.read_csv(
             io.BytesIO(text), csv.ReadOptions(use_threads=False, block_size=len(text) + 1, column_names=fields.names),
             csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
-            csv.ConvertOptions(column_types=fields, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False)).to_batches()
+            csv.ConvertOptions(column_types=kinds, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False))
+        yield from table.cast(fields).to_batches()
 
 
 def parse_splits(batches: Iterator[pa.RecordBatch], fields: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -86,6 +86,8 @@ CASES = {
     "book_key_words": (books.book_key_words, books.BOOK_KEY_WORDS_SQL),
     "phonebook_history": (phonebook.phonebook_history, phonebook.PHONEBOOK_HISTORY_SQL),
     "film_credits_import": (films.film_credits_import, films.FILM_CREDITS_IMPORT_SQL),
+    "log_bandwidth_clients": (weblogs.log_bandwidth_clients, weblogs.LOG_BANDWIDTH_CLIENTS_SQL),
+    "phonebook_change_log": (phonebook.phonebook_change_log, phonebook.PHONEBOOK_CHANGE_LOG_SQL),
     "actor_separation": (films.actor_separation, films.ACTOR_SEPARATION_SQL),
 }
 
