@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import computed_once
+
 ORDER_COLUMNS = ["time", "order_id", "client_id", "symbol", "amount", "price", "side"]
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -23,14 +25,13 @@ def _field(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i + 1))
 
 
-def order_fields(line: Column) -> dict[str, Column]:
-    """Typed fields of an order line plus its validity flag ``valid``.
+def order_fields(line: Column, parts: Column) -> dict[str, Column]:
+    """Typed fields of an order line plus its validity flag ``valid``; ``parts`` is the line split at commas.
 
     A line is valid when it splits at commas into exactly seven untrimmed
     fields: a real ``yyyy-MM-dd HH:mm:ss`` time, integer ids and amount, a
     non-empty symbol, a decimal price and side ``B`` or ``S``.
     """
-    parts = F.split(line, ",", -1)
     raw = {name: _field(parts, i) for i, name in enumerate(ORDER_COLUMNS)}
     typed = {
         "time": F.try_to_timestamp(raw["time"], F.lit(TIME_FORMAT)),
@@ -51,7 +52,8 @@ def order_fields(line: Column) -> dict[str, Column]:
 
 def with_order_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Add the typed order fields and ``valid`` to each row."""
-    return df.withColumns(order_fields(F.col(line)))
+    split = computed_once(df, F.split(line, ",", -1), "_parts")
+    return split.withColumns(order_fields(F.col(line), F.col("_parts"))).drop("_parts")
 
 
 def split_orders(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:

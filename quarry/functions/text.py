@@ -6,7 +6,7 @@ so the same pattern text means the same thing in Java's and RE2's dialects.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space: ASCII blanks and controls plus the Unicode space separators
@@ -81,3 +81,11 @@ def tokens(text: Column, mode: str) -> Column:
     if mode == "letters":
         return letter_words(text)
     raise ValueError(f"unknown tokenizer mode {mode!r}")
+
+
+def computed_once(df: DataFrame, column: Column, name: str) -> DataFrame:
+    """``df`` with a new column that is computed once per row, however many later columns and filters use it.
+
+    Spark copies an ordinary column into all its uses. It can't do so across ``inline``.
+    """
+    return df.select("*", F.inline(F.array(F.struct(column.alias(name)))))

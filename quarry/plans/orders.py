@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.orders import ORDER_COLUMNS, split_orders
+from quarry.functions.orders import ORDER_COLUMNS, split_orders, with_order_fields
 from quarry.operators.relational import hash_code, remove_outliers
 from quarry.operators.windows import number_rows
 from quarry.session import run_dir, use_utc
@@ -96,15 +96,14 @@ def order_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type every order line, quarantine bad ones, and write both as tables.
 
     The declared split (no schema inference) yields typed orders and the raw
-    rejects; both are written as Parquet in one pass each and the typed table
+    rejects; both are written as Parquet in one pass and the typed table
     is returned from storage.  valid + rejected equals the input.
     """
     use_utc(spark)
-    orders, rejects = split_orders(order_feed(spark, base_dir))
-    out = run_dir(spark, "order_file_ingest")
-    io.write_parquet(orders, f"{out}/orders")
-    io.write_parquet(rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/orders").select("file_name", "line_no", *ORDER_COLUMNS)
+    place = ["file_name", "line_no"]
+    orders, _ = io.write_checked(with_order_fields(order_feed(spark, base_dir)), [*place, *ORDER_COLUMNS], [*place, "line"],
+                                 run_dir(spark, "order_file_ingest"))
+    return orders
 
 
 def order_symbol_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,11 +129,14 @@ def normalise_time(tx_time: str = "tx_time"):
     return F.date_format(parsed, "HH:mm:ss")
 
 
-def split_purchases(purchase_rows: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return ``(valid, rejects)``; each reject carries the first failing ``reason``.
+VALID_COLUMNS = ["receipt_id", "tx_date", "tx_time", "customer_id", "product_id", "product_name", "quantity", "price_paid"]
 
-    The catalogue is joined once (left) so every line keeps its row and learns
-    whether its product exists; valid + rejected equals the input.
+
+def checked_purchases(purchase_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every line with its product's name, ``valid``, and the first failing ``reason`` if it is not.
+
+    The catalogue is joined once (left), so every line keeps its row and learns whether its product exists.
+    A rejected line keeps its time as it was.
     """
     names = catalogue.select("product_id", F.trim(F.col("product_name")).alias("product_name"),
                              F.lit(True).alias("_known"))
@@ -143,26 +146,20 @@ def split_purchases(purchase_rows: DataFrame, catalogue: DataFrame) -> tuple[Dat
                .when(F.col("quantity") < 1, "quantity below 1")
                .when(F.col("_time").isNull(), "bad tx_time")
                .when(F.col("_known").isNull(), "unknown product_id"))
-    flagged = lines.withColumn("reason", reason)
-    valid = flagged.filter(F.col("reason").isNull()).select(
-        "receipt_id", "tx_date", F.col("_time").alias("tx_time"), "customer_id", "product_id",
-        "product_name", "quantity", "price_paid")
-    rejects = flagged.filter(F.col("reason").isNotNull()).select(*PURCHASE_COLUMNS, "reason")
-    return valid, rejects
+    valid = F.col("reason").isNull()
+    return lines.withColumn("reason", reason).withColumn("valid", valid).withColumn(
+        "tx_time", F.when(valid, F.col("_time")).otherwise(F.col("tx_time")))
 
 
 def purchase_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, validated purchase lines with product names; rejects written with a reason.
+    """Typed, validated purchase lines with product names; rejects written with a reason, in the same pass.
 
     The typed tables are registered as views ``purchase_lines`` and ``catalogue``
     for SQL.
     """
     catalogue_rows = products(spark, base_dir)
-    valid, rejects = split_purchases(purchases(spark, base_dir), catalogue_rows)
-    out = run_dir(spark, "purchase_load")
-    io.write_parquet(valid, f"{out}/purchase_lines")
-    io.write_parquet(rejects, f"{out}/rejects")
-    loaded = spark.read.parquet(f"{out}/purchase_lines")
+    loaded, _ = io.write_checked(checked_purchases(purchases(spark, base_dir), catalogue_rows), VALID_COLUMNS,
+                                 [*PURCHASE_COLUMNS, "reason"], run_dir(spark, "purchase_load"))
     loaded.createOrReplaceTempView("purchase_lines")
     catalogue_rows.createOrReplaceTempView("catalogue")
     return loaded

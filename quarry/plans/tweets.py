@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import computed_once
 from quarry.operators.json_profile import json_profile
 from quarry.operators.relational import first_per_group, top_k
 from quarry.operators.udfs import register_text_length
 from quarry.session import run_dir, use_utc
+from quarry.sources.files import write_checked
 from quarry.tables import read_table
 
 # Declared post schema; the corrupt-record column catches lines that fail to parse or bind.
@@ -87,7 +89,7 @@ def bind_posts(lines: DataFrame, line: str = "line") -> DataFrame:
     present field of the declared type; unknown fields are ignored.
     """
     parsed = F.from_json(F.col(line), POST_SCHEMA, JSON_OPTIONS)
-    p = lines.withColumn("_p", parsed)
+    p = computed_once(lines, parsed, "_p")
     # In brackets, one object is an array of one element; anything after the object makes it invalid or longer.
     alone = F.json_array_length(F.concat(F.lit("["), F.col(line), F.lit("]"))) == 1
     is_object = F.col(line).rlike(r"^\s*\{") & alone
@@ -97,26 +99,26 @@ def bind_posts(lines: DataFrame, line: str = "line") -> DataFrame:
     return p.withColumn("_bound", F.coalesce(bound & timely, F.lit(False)))
 
 
+POST_COLUMNS = ["id", "created_at", "text", "retweet_count", "user", "lang"]
+
+
 def typed_posts(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     user = F.when(F.col("_p.user").isNotNull(), F.struct(
         F.col("_p.user.id").alias("id"), F.col("_p.user.name").alias("name"),
         F.col("_p.user.favouritesCount").alias("favourites_count")))
-    return bound.filter("_bound").select(
+    return bound.select(
         *keep, F.col("_p.id").alias("id"), F.col("_p.createdAt").try_cast("timestamp").alias("created_at"), F.col("_p.text").alias("text"),
         F.col("_p.retweetCount").alias("retweet_count"), user.alias("user"), F.col("_p.lang").alias("lang"))
 
 
 def posts(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return typed_posts(bind_posts(tweet_lines(spark, base_dir)), keep)
+    return typed_posts(bind_posts(tweet_lines(spark, base_dir)).filter("_bound"), keep)
 
 
 def tweet_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed nested posts; lines that fail to parse or bind are counted and set aside."""
-    checked = bind_posts(tweet_lines(spark, base_dir))
-    out = run_dir(spark, "tweet_ingest")
-    typed_posts(checked).write.mode("overwrite").parquet(f"{out}/posts")
-    checked.filter(~F.col("_bound")).select("received_at", "line").write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/posts")
+    checked = typed_posts(bind_posts(tweet_lines(spark, base_dir)), ("received_at", "line", F.col("_bound").alias("valid")))
+    return write_checked(checked, POST_COLUMNS, ["received_at", "line"], run_dir(spark, "tweet_ingest"))[0]
 
 
 def unique_posts(spark: SparkSession, base_dir: str, present: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.weblogs import LOG_COLUMNS, split_logs
+from quarry.functions.weblogs import LOG_COLUMNS, split_logs, with_log_fields
 from quarry.operators.relational import top_k
 from quarry.operators.udfs import heavy_items
 from quarry.operators.windows import next_in_order, prefix_sum
@@ -71,11 +71,10 @@ def parsed_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 def access_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse every log line into nine typed columns; unparseable lines go to a reject table."""
     use_utc(spark)
-    parsed, rejects = split_logs(access_log(spark, base_dir))
-    out = run_dir(spark, "access_log_ingest")
-    io.write_parquet(parsed, f"{out}/parsed")
-    io.write_parquet(rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/parsed").select("file_name", "line_no", *LOG_COLUMNS)
+    place = ["file_name", "line_no"]
+    parsed, _ = io.write_checked(with_log_fields(access_log(spark, base_dir)), [*place, *LOG_COLUMNS], [*place, "line"],
+                                 run_dir(spark, "access_log_ingest"))
+    return parsed
 
 
 def content_size_stats(logs: DataFrame) -> DataFrame:

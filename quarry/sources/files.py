@@ -117,3 +117,15 @@ def read_key_value_text(spark: SparkSession, path: str, sep: str = "\t") -> Data
 
 def _literal_regex(sep: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in sep)
+
+
+def write_checked(rows: DataFrame, good: list[str], bad: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Store rows in one pass, split by their column ``valid``, and return ``(good, bad)`` with their own columns.
+
+    Each kind of row lies in a folder of its own, and columns of the other kind are null there.
+    """
+    own = lambda name: F.col(name) if name in good and name in bad else F.when(F.col("valid") == (name in good), F.col(name)).alias(name)
+    stored = rows.select(*map(own, dict.fromkeys([*good, *bad])), "valid")
+    stored.write.partitionBy("valid").parquet(path)
+    back = rows.sparkSession.read.schema(stored.schema).parquet(path)
+    return back.filter("valid").select(*good), back.filter(~F.col("valid")).select(*bad)
