@@ -12,8 +12,8 @@ from quarry.operators.relational import seeded_uniform
 
 
 def text_quality(text: Column) -> Column:
-    """Sampling weight in (0, 1]: the share of characters that are letters, digits or white space, at least 0.05."""
-    plain = F.length(F.regexp_replace(text, r"[^\p{L}\p{N}\s]+", ""))
+    """Sampling weight in (0, 1]: the share of characters that are letters with their marks, digits or white space, at least 0.05."""
+    plain = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\s]+", ""))
     return F.greatest(F.lit(0.05), F.coalesce(plain / F.nullif(F.length(text), F.lit(0)), F.lit(0.05)))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import id_and_text, let
@@ -14,13 +14,20 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+LEAST = 20
+TOKEN = rf"[A-Za-z0-9+/_-]{{{LEAST},}}={{0,2}}"
+# Common words that names are made of.
+WORDS = ("account album api backup book build cache city client config data docs export factory file get green group handler image index "
+         "invoice item list map module new north order page photo public queue report river service set stock storage stream table test "
+         "user version web").split()
 # Encodings from the narrowest: name, pattern of the whole token, alphabet in order of value.
 ENCODINGS = [
     ("hex", r"\A[0-9A-F]+\z|\A[0-9a-f]+\z", "0123456789abcdef"),
     ("base32", r"\A[A-Z2-7]+=*\z", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base64", r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
+KINDS = [26 / 64, 52 / 64, 62 / 64]
+CHANGES = 1 - (2 * 26 ** 2 + 10 ** 2 + 2 ** 2) / 64 ** 2
 # Tokens are compared with others of similar length, as short ones tell less. Bounds are exclusive.
 LENGTH_CLASSES = [24, 32, 48, 96]
 # Probabilities are counted in steps of a twentieth of a power of ten.
@@ -68,12 +75,12 @@ def beyond(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """The chance that a random string of the token's encoding would look so uneven.
+    """How well the token passes for a random string of its encoding, from 1 down to 0.
 
     The encoding is the narrowest that fits the token. Three tests look at the
     characters' places in its alphabet: chi-squared over eight equal parts, the
-    number of runs above and below the middle, and the correlation of
-    neighbours. The least of the three probabilities counts, times three.
+    number of runs of one kind of character, and the correlation of neighbours.
+    The result is the product of their probabilities, as names mostly fail more than one.
     """
     alphabet = F.lit(ENCODINGS[-1][2])
     for _, pattern, letters in reversed(ENCODINGS[:-1]):
@@ -88,16 +95,15 @@ def randomness(token: Column) -> Column:
         chi = total(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda part: F.pow(
             F.size(F.filter(at, lambda a: F.floor(a * 8) == part)) - n / 8, F.lit(2)) / (n / 8)))
         uneven = beyond((F.pow(chi / 7, F.lit(1 / 3)) - (1 - 2 / 63)) / (2 / 63) ** 0.5)
-        high = F.size(F.filter(at, lambda a: a > 0.5)).cast("double")
-        turns = F.size(F.filter(at, lambda a, i: (i > 0) & ((a > 0.5) != (F.get(at, i - 1) > 0.5)))) + 1.0
-        expected = 1 + 2 * high * (n - high) / n
-        spread = F.sqrt(F.greatest(F.lit(0.01), (expected - 1) * (expected - 2) / (n - 1)))
-        runs = 2 * beyond(F.abs(turns - expected) / spread)
+        # The parts of base64 that hold capitals, small letters, digits and signs; names change between them less than chance does.
+        kind = lambda place: sum(((place > part).cast("int") for part in KINDS), F.lit(0))
+        turns = F.size(F.filter(at, lambda a, i: (i > 0) & (kind(a) != kind(F.get(at, i - 1)))))
+        runs = beyond(((n - 1) * CHANGES - turns) / F.sqrt((n - 1) * CHANGES * (1 - CHANGES)))
         middle = total(at) / n
         products = total(F.transform(at, lambda a, i: F.coalesce((a - middle) * (F.get(at, i + 1) - middle), F.lit(0.0))))
         squares = total(F.transform(at, lambda a: (a - middle) * (a - middle)))
         serial = 2 * beyond(F.abs(products / F.greatest(squares, F.lit(1e-9)) + 1 / n) * F.sqrt(n))
-        return F.least(F.lit(1.0), 3 * F.least(uneven, runs, serial))
+        return F.least(F.lit(1.0), uneven) * F.least(F.lit(1.0), runs) * F.least(F.lit(1.0), serial)
 
     return let(coded, tests)
 
@@ -110,49 +116,71 @@ def step(p_value: Column) -> Column:
     return F.floor(-F.log10(F.greatest(p_value, F.lit(1e-300))) * STEPS).cast("int")
 
 
-def ordinary_steps(tokens: DataFrame, false_dismissals: float) -> dict[int, int]:
-    """Per length class, the step of the probabilities from which on tokens are dismissed as ordinary text.
+def ordinary_names(spark: SparkSession, per_class: int) -> DataFrame:
+    """Names as programs and paths have them, ``per_class`` for each length class: what a secret must not look like.
 
-    The rule of Benjamini and Hochberg over all tokens of the class: at most the
-    share ``false_dismissals`` of those dismissed are random. ``tokens`` holds
-    ``length_class, step``; only counts per step are compared, and one row per
-    class returns to the driver.
+    Common words are joined by hyphens, underscores, slashes or capitals, and mostly end in a number.
     """
-    counts = tokens.groupBy("length_class", "step").count()
-    as_small = Window.partitionBy("length_class").orderBy(F.desc("step"))
-    tested = counts.withColumn("below", F.sum("count").over(as_small)).withColumn(
-        "all", F.sum("count").over(Window.partitionBy("length_class")))
-    passed = tested.filter(F.pow(F.lit(10.0), -F.col("step") / STEPS) <= false_dismissals * F.col("below") / F.col("all"))
-    return {row[0]: row[1] for row in passed.groupBy("length_class").agg(F.min("step")).collect()}
-
-
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 false_dismissals: float = 0.01) -> DataFrame:
+    draw = lambda *seed: F.pmod(F.xxhash64("id", *map(F.lit, seed)), F.lit(1 << 30))
+    shortest = F.get(F.array(*map(F.lit, [LEAST, *LENGTH_CLASSES])), (F.col("id") % (len(LENGTH_CLASSES) + 1)).cast("int"))
+    words = F.transform(F.sequence(F.lit(0), F.lit(24)), lambda i: F.get(
+        F.array(*map(F.lit, WORDS)), F.pmod(F.xxhash64("id", i), F.lit(len(WORDS))).cast("int")))
+    style = draw("style") % 4
+    joined = (F.when(style == 0, F.array_join(words, "-")).when(style == 1, F.array_join(words, "_"))
+              .when(style == 2, F.array_join(words, "/")).otherwise(F.array_join(F.transform(words, F.initcap), "")))
+    number = F.when(draw("end") % 4 > 0, (draw("number") % 100_000).cast("string")).otherwise(F.lit(""))
+    length = (shortest + draw("length") % (1 + F.floor(shortest / 6))).cast("int")
+    name = F.concat(F.substring(joined, F.lit(1), length - F.length(number)), number)
+    return spark.range(per_class * (len(LENGTH_CLASSES) + 1)).select(name.alias("token"))
+
+
+def report_limits(tokens: DataFrame, names: DataFrame, false_reports: float) -> dict[int, int]:
+    """Per length class, the step of the probabilities below which tokens are reported as secrets.
+
+    The rule of Benjamini and Hochberg against ordinary names: if all tokens were
+    such names, as many of them would pass the limit as the share of ``names``
+    that does. The limit is the widest at which these are at most the share
+    ``false_reports`` of the tokens that pass. Both tables hold ``length_class,
+    step``; only counts per step are compared, and one row per class returns to the driver.
+    """
+    counts = (tokens.withColumn("found", F.lit(1)).unionByName(names.withColumn("found", F.lit(0)))
+              .groupBy("length_class", "step").agg(F.sum("found").alias("tokens"), F.sum(1 - F.col("found")).alias("names")))
+    whole = Window.partitionBy("length_class")
+    passing = whole.orderBy("step")
+    share = (F.sum("names").over(passing) + 1) / (F.sum("names").over(whole) + 1)
+    held = counts.withColumn("expected", share * F.sum("tokens").over(whole)).withColumn("reported", F.sum("tokens").over(passing))
+    wide = held.filter(F.col("expected") <= false_reports * F.col("reported"))
+    return {row[0]: row[1] + 1 for row in wide.groupBy("length_class").agg(F.max("step")).collect()}
+
+
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_reports: float = 0.05,
+                 names_per_class: int = 10_000) -> DataFrame:
     """Spans of every text that hold a secret: ``doc_id`` and ``spans``, an array of ``start, order, stop, kind, token``.
 
     Passwords and keys in assignments, access key ids and long hex strings are
     found by form. Any other token of 20 or more characters is reported with the
-    kind ``random`` unless tests show that it isn't random; one that overlaps a
-    span found by form is left out.
+    kind ``random`` if it looks more random than ordinary names of its length do,
+    so that at most the share ``false_reports`` of these is expected to be ordinary.
+    One that overlaps a span found by form is left out.
 
-    Spans are ordered by start. Null and empty texts have an empty array. Each row
-    is scanned alone, so repeated rows get equal spans.
+    Spans are ordered by start. Null and empty texts have an empty array. The
+    limits come from the tokens of all rows; repeated rows get equal spans. An
+    empty table gives an empty result.
     """
     texts = id_and_text(docs, id_col, text_col)
-    tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
-    tested = (texts.filter(F.rlike("text", F.lit(TOKEN))).select(F.explode(tokens).alias("token"))
-              .select(length_class(F.col("token")).alias("length_class"), step(randomness(F.col("token"))).alias("step")))
-    limits = ordinary_steps(tested, false_dismissals)
     none = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string,token:string,counted:int>>")
     formed = F.concat(*[F.coalesce(matches(F.col("text"), *form), none) for form in FORMS])
     spans = texts.select("doc_id", formed.alias("formed"), F.coalesce(matches(F.col("text"), "random", TOKEN), none).alias("tokens"))
+    free = lambda span: ~F.exists("formed", lambda f: (f["start"] < span["stop"]) & (span["start"] < f["stop"]))
+    graded = lambda tokens: tokens.select(length_class(F.col("token")).alias("length_class"), step(randomness(F.col("token"))).alias("step"))
+    unclaimed = spans.filter(F.size("tokens") > 0).select(F.explode(F.filter("tokens", free)["token"]).alias("token"))
+    limits = report_limits(graded(unclaimed), graded(ordinary_names(docs.sparkSession, names_per_class)), false_reports)
 
     def random(span: Column) -> Column:
-        free = ~F.exists("formed", lambda f: (f["start"] < span["stop"]) & (span["start"] < f["stop"]))
-        bound = F.lit(1 << 30)
+        bound = F.lit(-1)
         for number, least in limits.items():
             bound = F.when(length_class(span["token"]) == number, F.lit(least)).otherwise(bound)
-        return free & (step(randomness(span["token"])) < bound)
+        return free(span) & (step(randomness(span["token"])) < bound)
 
     return spans.select("doc_id", F.transform(F.array_sort(F.concat("formed", F.filter("tokens", random))), lambda s: F.struct(
         s["start"], s["order"], s["stop"], s["kind"], s["token"])).alias("spans"))

@@ -214,12 +214,55 @@ def test_url_rules(spark):
 def test_secrets(spark):
     key = "q7Zk2PxVb9LmR4tYw8Ns3HcJd6Gf1QaE"
     texts = [f"é👍 password = 'abcdefghijkl' token: short AKIA{'B2' * 8} {'0a' * 9} {key}", "anordinarylongwordofletters" * 3, None, ""]
-    found = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), names_per_class=3000).collect()
     spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.stop]) for s in r.spans] for r in found}
     assert spans[0] == [("assign", "password = 'abcdefghijkl"), ("access", "AKIA" + "B2" * 8), ("hex", "0a" * 9), ("random", key)]
     assert spans[2] == spans[3] == []
 
 
+def test_pipeline_from_documents_to_ids(spark, tmp_path):
+    rng = random.Random(6)
+    text = lambda: ". ".join(" ".join(rng.choice(["river", "mill", "bridge", "stone", "quiet", "old", "north", "market"]) + str(rng.randrange(99))
+                                      for _ in range(12)) for _ in range(9)) + "."
+    texts = [text() for _ in range(30)]
+    near = texts[3].replace(texts[3].split()[50], "changed")
+    docs = [(i, t, "en", "web", len(t or "")) for i, t in enumerate([*texts, texts[0], near, "too short", None])]
+    docs.append((7, texts[4].replace(texts[4].split()[9], "other"), "en", "web", 5))  # a second text under an id that is taken
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, str(tmp_path))
+    ids = sorted(row.doc_id for row in kept.collect())
+    assert ids == sorted([*range(1, 30), 30, 7])  # of exact copies the largest id stays, of near copies the smallest
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_tokens", "ids"]
+    library = Tokenizer.from_file(vocabulary())
+    for row in result.collect():
+        assert row.ids in [library.encode(d[1], add_special_tokens=False).ids for d in docs if d[0] == row.doc_id]
+
+
+def test_marks_are_part_of_letters(spark):
+    texts = ["नदी पुरानी चक्की के पास से बहती है", "แม่น้ำไหลผ่านโรงสีเก่า", "the river runs past the old mill"]
+    assert all(r[0] == 1 for r in spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.text_quality(F.col("text"))).collect())
+
+
+def test_few_reported_secrets_are_ordinary_names(spark):
+    """Names and random keys are made up for the test."""
+    rng = random.Random(8)
+    parts = "garden letter window silver market bridge winter paper engine orange valley doctor".split()
+    joins = [lambda w: "-".join(w) + f"-{rng.randrange(99999)}", lambda w: "/".join(w), lambda w: "".join(x.title() for x in w), "_".join]
+    names = {rng.choice(joins)([rng.choice(parts) for _ in range(rng.randint(4, 6))]) for _ in range(700)}
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = {"".join(rng.choice(letters) for _ in range(rng.choice([24, 32, 40, 64]))) for _ in range(80)}
+    tokens = rng.sample(sorted(names | keys), len(names | keys))
+    docs = [(i, "see " + " or ".join(tokens[i::50]) + " there") for i in range(50)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(docs, "doc_id long, text string"), names_per_class=3000).collect()
+    reported = {s.token for r in found for s in r.spans}
+    assert len(reported - keys) <= 0.1 * len(reported)
+    assert len(reported & keys) >= 0.8 * len(keys)
+    assert secret_scan.scan_secrets(spark.createDataFrame([], "doc_id long, text string, token int")).count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)]
