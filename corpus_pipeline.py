@@ -1,7 +1,7 @@
 """Turn raw documents into token ids for training, one saved table after the other.
 
 Rejected documents go first, then exact and near copies; what is left is mixed by
-source and encoded. A stage that stops can be run again from the table before it.
+source and encoded. Each stage's table stays in the shared folder.
 """
 
 from __future__ import annotations
@@ -36,8 +36,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; those without an id stay."""
-    kept = near_copies(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("key")).distinct()
+    """The document with the smallest id of each group of near copies.
+
+    Those without an id stay, and so do different texts that share an id, as the id doesn't tell which one is a copy.
+    """
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = near_copies(docs).groupBy(F.struct("doc_id").alias("key")).agg(
+        F.count(F.lit(1)).alias("texts"), F.bool_or(first).alias("first")).filter("first or texts > 1").select("key")
     rows = docs.select(F.struct("*").alias("document"), F.struct("doc_id").alias("key"))
     return rows.join(kept, "key", "left_semi").select("document.*")
 
