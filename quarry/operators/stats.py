@@ -1,6 +1,6 @@
 """Descriptive statistics as single-pass aggregates.
 
-Each function is one ``agg`` (partial aggregation per task, tiny shuffle);
+All but the quartiles are one ``agg`` (partial aggregation per task, tiny shuffle);
 wide one-row results are turned into rows with ``explode`` of an array of
 structs rather than by a second pass.
 """
@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.windows import running_sums
+
 
 def rows_from_wide(wide: DataFrame, entries: list[tuple[str, dict[str, str]]], key: str) -> DataFrame:
     """Turn a one-row aggregate into one row per entry: (key value, named fields)."""
@@ -36,13 +38,26 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def five_number_summary(df: DataFrame, col: str, by: str) -> DataFrame:
     """Min, quartiles (linear interpolation at 1 + p(n - 1)) and max per group.
 
-    ``percentile`` is exact and keeps a map of distinct value to count per
-    group, so its memory follows the number of distinct values, not of rows.
+    Exact in bounded memory. Rows are first counted per value, then the values
+    are sorted over many tasks and their counts summed up, which tells the places
+    in the order that each value takes. No task holds all values of a group.
     """
-    x = F.col(col).cast("double")
-    return df.groupBy(by).agg(
-        F.min(x).alias("min"), F.percentile(x, 0.25).alias("q1"), F.percentile(x, 0.5).alias("median"),
-        F.percentile(x, 0.75).alias("q3"), F.max(x).alias("max"))
+    counts = df.groupBy(F.col(by).alias("group"), F.col(col).cast("double").alias("x")).agg(F.count(col).alias("n"))
+    placed = running_sums(counts, ["group", "x"], {"upto": "n"})
+    groups = placed.groupBy(F.col("group").alias("_group")).agg(
+        F.min("x").alias("min"), F.max("x").alias("max"), F.sum("n").alias("size"), F.min(F.col("upto") - F.col("n")).alias("start"))
+    found = placed.join(groups, F.col("group").eqNullSafe(F.col("_group")))
+    first, end = F.col("upto") - F.col("n") - F.col("start"), F.col("upto") - F.col("start")
+
+    def quantile(p: float) -> Column:
+        at = (F.col("size") - 1) * F.lit(p)
+        value = lambda place: F.max(F.when((first <= place) & (place < end), F.col("x")))
+        low, high, part = value(F.floor(at)), value(F.ceil(at)), F.max(at - F.floor(at))
+        return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
+
+    return found.groupBy("group").agg(
+        F.max("min").alias("min"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"),
+        F.max("max").alias("max")).withColumnRenamed("group", by)
 
 
 def mean_standard_error(df: DataFrame, col: str, by: str) -> DataFrame:

@@ -66,3 +66,14 @@ def latest_rows(spark, folder: str, schema: str, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in (*keys, "batch")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*keys, "latest.*").select(*[c for c in rows.columns if c != "batch"])
+
+
+def run_updates(aggregate: DataFrame, out: str, keys: list[str]) -> DataFrame:
+    """Run a streaming aggregate over all that is available; returns its last row for each of ``keys``.
+
+    A batch stores only the rows that it changed, so its output follows the batch and not the state.
+    """
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in aggregate.schema)
+    store = per_batch(f"{out}/batches", lambda batch, _: batch, skip_empty=False)
+    run_available(aggregate.writeStream.outputMode("update").foreachBatch(store), f"{out}/checkpoint")
+    return latest_rows(aggregate.sparkSession, f"{out}/batches", schema, keys)

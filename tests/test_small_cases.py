@@ -1,6 +1,7 @@
 """Small inputs built here, with known answers, nulls, ties and malformed rows."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ def test_remove_outliers_population_sigma(spark):
 
 
 def test_intersect_by_key_is_m_plus_n(spark):
-    left = spark.createDataFrame([("coffee", 1), ("pandas", 2), ("coffee", 3), ("very", 4)], "k string, v int")
-    right = spark.createDataFrame([("pandas", 20)], "k string, v int")
-    got = sorted(tuple(r) for r in intersect_by_key(left, right, "k").collect())
-    assert got == [("pandas", 2), ("pandas", 20)]
+    left = spark.createDataFrame([("elm", 7), ("elm", 7), ("oak", 1), ("yew", None), (None, 5)], "k string, v int")
+    right = spark.createDataFrame([("elm", 9), ("yew", 6), ("yew", 8), ("ash", 2)], "k string, v int")
+    got = Counter(tuple(r) for r in intersect_by_key(left, right, "k").collect())
+    assert got == {("elm", 7): 2, ("elm", 9): 1, ("yew", None): 1, ("yew", 6): 1, ("yew", 8): 1}
 
 
 def test_quality_gate(spark):
@@ -39,9 +40,9 @@ def test_quality_gate(spark):
 
 
 def test_content_size_stats_integer_mean(spark):
-    sizes = spark.createDataFrame([(514,), (505,), (18785,)], "bytes bigint")
+    sizes = spark.createDataFrame([(0,), (7,), (40,), (None,), (3,)], "bytes bigint")
     row = content_size_stats(sizes).first()
-    assert (row.request_count, row.total_bytes, row.min_bytes, row.max_bytes, row.mean_bytes) == (3, 19804, 505, 18785, 6601)
+    assert (row.request_count, row.total_bytes, row.min_bytes, row.max_bytes, row.mean_bytes) == (5, 50, 0, 40, 10)
     empty = content_size_stats(spark.createDataFrame([], "bytes bigint")).first()
     assert empty.request_count == 0 and empty.total_bytes is None and empty.mean_bytes is None
 

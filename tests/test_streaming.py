@@ -23,13 +23,13 @@ def _orders_file(folder, name, lines, mtime, arrived):
         "arrived_at": pa.array([arrived] * len(lines), pa.timestamp("us", tz="UTC")), "line": lines}, mtime)
 
 
-def test_running_word_count_example(spark):
+def test_running_word_count_adds_up_across_books(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
-    for i, text in enumerate(["hello world", "this is a test", "talking to the world"]):
+    for i, text in enumerate(["rain  fell on Oslo", "", "on and on, rain"]):
         _land(landing, f"book-{i}", {"book_id": [i], "line_no": pa.array([1], pa.int32()), "lang": ["en"], "value": [text]}, 1_700_000_000 + i)
     out = tempfile.mkdtemp(prefix="out-")
     counts = {r.word: r.occurrences for r in W.running_word_count(spark, landing, out, files_per_batch=1).collect()}
-    assert counts["world"] == 2 and sum(counts.values()) == 10 and len(counts) == 9
+    assert counts == {"rain": 2, "fell": 1, "on": 2, "Oslo": 1, "and": 1, "on,": 1}
 
 
 def test_late_line_still_counts_in_complete_mode(spark):
@@ -106,3 +106,42 @@ def test_order_delivered_again_after_a_restart_passes_once(spark):
     _orders_file(landing, "b", [line, line.replace("1.5", "2.5")], 1_700_000_001, t0)
     rows = S.deduplicated_orders(spark, landing, out).collect()
     assert sorted((r.file_name, r.line_no, r.price) for r in rows) == [("a", 2, 1.5), ("b", 2, 2.5)]
+
+
+def _client_files(spark, folder, files):
+    """Made-up orders: per file, pairs of client and traded value."""
+    arrived = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    for i, orders in enumerate(files):
+        lines = [f"2026-03-02 10:00:{i:02d},{n},{client},SYM,1,{value},B" for n, (client, value) in enumerate(orders)]
+        _orders_file(folder, f"f{i:02d}", lines, 1_700_000_000 + i, arrived)
+
+
+def _ranked(files, k=5):
+    sums = {}
+    for client, value in (order for orders in files for order in orders):
+        sums[client] = sums.get(client, 0) + value
+    return sorted(sums.items(), key=lambda item: (-item[1], item[0]))[:k]
+
+
+# Values fall in the last files, so that clients outside the old top return to it.
+FALLING = [[(c, 10 * c) for c in range(1, 9)], [(1, 5), (2, 60)], [(8, -75), (7, -70)], [(9, 1)], [(2, -80), (6, -59)], [(3, 0)]]
+
+
+def test_running_top_clients_when_values_fall_and_after_a_restart(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    for n in (3, len(FALLING)):
+        _client_files(spark, landing, FALLING[:n])
+        top = S.running_top_clients(spark, landing, out, files_per_batch=1).orderBy("rank").collect()
+        assert [(r.client_id, r.traded_value) for r in top] == _ranked(FALLING[:n])
+
+
+def test_dashboard_top_clients_with_folded_totals_and_a_repeated_batch(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    _client_files(spark, landing, FALLING)
+    board = S.MarketDashboard(spark, out, fold=2)
+    for i in (0, 1, 2, 2, 3, 4, 5, 5):
+        lines = S.with_order_fields(spark.read.parquet(f"{landing}/f{i:02d}.parquet")).filter("valid")
+        board(lines, i)
+    report = S.read_batches(spark, f"{out}/reports", S.DASHBOARD_SCHEMA).filter("metric = 'TOP5CLIENTS'").collect()
+    assert {r.file_name: r["items"] for r in report} == {
+        f"f{i:02d}": [str(client) for client, _ in _ranked(FALLING[:i + 1])] for i in range(len(FALLING))}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.json_profile import json_profile
+from quarry.operators.stats import five_number_summary
 from quarry.operators.udfs import heavy_items
 from quarry.plans import retail
 from quarry.sources.quoted_csv import write_quoted_csv
@@ -44,3 +45,15 @@ def test_loaded_sales_join_without_a_shuffle(spark, sf0001, tmp_path):
     again = retail.reconcile_orders(spark.table(f"{database}.sales_orders"), spark.table(f"{database}.sales_lines"))
     assert found.exceptAll(again).isEmpty()
     assert found.agg(F.sum("line_count")).first()[0] == spark.read.parquet(f"{sf0001}/lineitem.parquet").count()
+
+
+def test_exact_quartiles_of_many_distinct_values(spark):
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 > 0, "large").when(F.col("id") < 30, "small").when(F.col("id") < 33, "none").alias("kind"),
+        F.when((F.col("id") % 7 > 0) & ~F.col("id").between(30, 32), F.xxhash64("id") / 1e12).alias("size"))
+    found = {r.kind: tuple(r)[1:] for r in five_number_summary(rows, "size", "kind").collect()}
+    percentiles = F.percentile("size", F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)]))
+    expected = {r.kind: r.p for r in rows.groupBy("kind").agg(percentiles.alias("p")).collect()}
+    assert found.keys() == expected.keys() == {"large", "small", "none", None}
+    for kind, values in expected.items():
+        assert found[kind] == ((None,) * 5 if values is None else pytest.approx(values, rel=1e-12))
