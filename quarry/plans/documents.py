@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, Word2Vec
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WHITESPACE, letter_words, lower_whitespace_words, whitespace_words
 from quarry.operators import ml as M
+from quarry.operators.word_vectors import association_weights, word_vectors
 from quarry.session import run_dir
 from quarry.tables import read_table
 
@@ -69,23 +70,13 @@ def text_label_classifier(spark: SparkSession, base_dir: str, buckets: int = 409
     return scored
 
 
-def train_word_vectors(spark: SparkSession, base_dir: str, size: int = 100, window: int = 5, min_count: int = 5,
-                       seed: int = 11) -> DataFrame:
-    """Skip-gram word vectors over lines of lower-cased letter tokens; model and vector table saved.
-
-    Spark's Word2Vec keeps the vocabulary and the vectors on the driver, so
-    their size is bounded by the vocabulary (words seen at least min_count
-    times), not by the corpus.
-    """
+def train_word_vectors(spark: SparkSession, base_dir: str, size: int = 100, window: int = 5, min_count: int = 5) -> DataFrame:
+    """Word vectors over lines of lower-cased letter tokens; the model's parts and the vector table are saved."""
     lines = read_table(spark, base_dir, "book_lines", ["value"]).select(letter_words(F.col("value")).alias("tokens"))
-    lines = lines.filter(F.size("tokens") > 0)
-    w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, inputCol="tokens", outputCol="v",
-                   seed=seed, maxSentenceLength=100000, numPartitions=max(1, spark.sparkContext.defaultParallelism // 2))
-    model = w2v.fit(lines)
     out = run_dir(spark, "word_vectors")
-    model.write().overwrite().save(f"{out}/model")
-    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-    vectors.write.mode("overwrite").parquet(f"{out}/vectors")
+    weights = association_weights(lines, "tokens", window, min_count)
+    weights.write.parquet(f"{out}/model")
+    word_vectors(spark.read.parquet(f"{out}/model"), size).write.parquet(f"{out}/vectors")
     return spark.read.parquet(f"{out}/vectors")
 
 

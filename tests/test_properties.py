@@ -109,6 +109,15 @@ def test_word_vectors_vocabulary_and_quality(spark, sf001):
     rows = {r["word"]: np.asarray(r["vector"], dtype=float) for r in vectors.collect()}
     assert set(rows) == {w for (w,) in vocab}
     assert all(len(v) == 100 and np.isfinite(v).all() for v in rows.values())
+    frequent = [w for (w,) in duckdb.sql(rf"""SELECT word FROM (SELECT unnest(regexp_extract_all(lower(value), '\p{{L}}+')) AS word
+                FROM '{sf001}/book_lines.parquet') GROUP BY word ORDER BY count(*) DESC, word LIMIT 20""").fetchall()]
+    unit = {w: v / max(np.linalg.norm(v), 1e-12) for w, v in rows.items()}
+    words = sorted(unit)
+    table = np.stack([unit[w] for w in words])
+    near = np.mean([np.sort(table @ unit[w])[-11:-1].mean() for w in frequent])
+    rng = np.random.default_rng(5)
+    pairs = rng.integers(0, len(words), (2000, 2))
+    assert near > (table[pairs[:, 0]] * table[pairs[:, 1]]).sum(axis=1).mean() + 0.1
 
 
 def test_linear_and_tree_beat_mean_predictor(spark, sf001):
