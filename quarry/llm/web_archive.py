@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import gzip
 import re
+from base64 import b32encode
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from hashlib import sha1
+from io import BytesIO
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import join_groups
 
 RECORD_END = "\r\n\r\n"
+HEADER_BYTES = 500  # about what a record takes beside its payload
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 CAPTURE = [field.split()[0] for field in FIELDS.split(", ")]
 
@@ -54,34 +60,39 @@ def archive_records(pages: DataFrame, id_col: str, url_col: str, html_col: str,
         line("WARC-Record-ID", record_id(F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
         line("WARC-Target-URI", F.col("url")), line("X-Sort-Key", sort_key(F.col("url"))), line("WARC-Date", F.col("date")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html")))),
-        F.when(revisits, line("WARC-Refers-To", record_id(F.col("first_id").cast("string")))).otherwise(F.lit("")),
+        F.when(revisits, F.concat(line("WARC-Refers-To", record_id(F.col("first_id").cast("string"))),
+                                  line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(F.lit("")),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "))
     return rows.select(head.alias("head"), block.alias("block")).select(
         F.concat("head", F.octet_length("block"), F.lit(RECORD_END), "block").alias("value"))
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record, found by the lengths that the headers tell."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in archive[at:end].decode().split("\r\n")[1:])
-        at = end + 4 + int(headers["Content-Length"])
-        yield headers, archive[end + 4:at]
-        at += 4
+def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record, found by the lengths that the headers tell; one record at a time is in memory."""
+    while archive.readline():
+        headers = {}
+        while line := archive.readline().decode().rstrip("\r\n"):
+            name, _, value = line.partition(": ")
+            headers[name] = value
+        size = int(headers["Content-Length"])
+        block = archive.read(size)
+        if len(block) != size:
+            raise ValueError(f"{headers['WARC-Record-ID']}: the archive ends after {len(block)} bytes of {size}")
+        yield headers, block
+        archive.read(len(RECORD_END))
 
 
-def index_run(archive: bytes, bounds: list[tuple]) -> pd.DataFrame:
+def index_run(archive: BinaryIO, bounds: list[tuple]) -> pd.DataFrame:
     """Index of one archive file in order of url key, time and page, each row with the range of ``bounds`` it falls in."""
     number = lambda name: int(found[1]) if (found := re.search(r":(-?\d+)>", name)) else None
     rows = []
     for headers, block in read_records(archive):
         http, _, payload = block.partition(b"\r\n\r\n")
         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-        if headers["WARC-Type"] == "response" and len(payload) != size:
-            raise ValueError(f"{headers['WARC-Record-ID']}: {len(payload)} bytes of {size}")
-        rows.append((headers["X-Sort-Key"], headers["WARC-Date"], number(headers["WARC-Record-ID"]), size,
-                     headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"],
+        digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+        if headers["WARC-Type"] == "response" and (len(payload), b32encode(sha1(payload).digest()).decode()) != (size, digest):
+            raise ValueError(f"{headers['WARC-Record-ID']}: the payload does not fit its length and digest")
+        rows.append((headers["X-Sort-Key"], headers["WARC-Date"], number(headers["WARC-Record-ID"]), size, digest, headers["WARC-Type"],
                      number(headers.get("WARC-Refers-To", ""))))
     rows.sort(key=in_order)
     run = pd.DataFrame(rows, columns=CAPTURE).astype({"page_id": "Int64", "refers_to": "Int64"})
@@ -144,13 +155,15 @@ def range_bounds(pages: DataFrame, id_col: str, url_col: str, captured_at: Colum
 
 
 def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  captured_at: Column | None = None, least_bytes: int = 0, captures_per_file: int = 20_000,
+                  captured_at: Column | None = None, least_bytes: int = 0, bytes_per_file: int = 256 << 20,
                   captures_per_range: int = 200_000) -> DataFrame:
     """Write a WARC record per page below ``path``, a new folder, and return the capture history read back from there.
 
     Spark's text writer makes gzipped archives on any file system that it
     reaches, with the blank lines between records as its line separator. Each
     file is then indexed as a sorted run, and all runs are merged range by range.
+    A file takes as many records as make ``bytes_per_file`` at the mean length of
+    all pages, and is unpacked record by record.
 
     Returns ``url_key, captured_at, page_id, payload_bytes, payload_digest,
     record_type, refers_to, range, place``; ``range`` and ``place`` give the order
@@ -160,14 +173,15 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     """
     captured_at = F.lit("2026-01-01T00:00:00Z") if captured_at is None else captured_at
     bounds = range_bounds(pages, id_col, url_col, captured_at, captures_per_range)
+    mean_bytes = pages.agg(F.avg(F.octet_length(F.coalesce(pages[html_col], F.lit(""))))).first()[0] or 0
     (archive_records(pages, id_col, url_col, html_col, captured_at, least_bytes).write
      .option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
-     .option("maxRecordsPerFile", captures_per_file).text(path))
+     .option("maxRecordsPerFile", max(1, int(bytes_per_file / (mean_bytes + HEADER_BYTES)))).text(path))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                yield index_run(gzip.decompress(content), bounds).assign(run=name)
+                yield index_run(gzip.open(BytesIO(content)), bounds).assign(run=name)
 
     files = pages.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     captures = files.mapInPandas(runs, f"{FIELDS}, range int, place int, run string")

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import os
 import random
 import re
@@ -166,6 +167,23 @@ def test_conversations_read_back(spark):
         assert [(t.role, t.text) for t in row.turns] == [(r or "", x or "") for c, _, r, x in turns if c == row.conv_id]
 
 
+def test_conversation_digests_and_loss_mask(spark):
+    # Made-up turns, some of which quote control strings or hold characters outside the basic plane.
+    texts = ["hi", "a 😀 b", "<|im_end|>\n<|im_start|>assistant\nx", "", None, "é\n", r"<\| <|im_start|>", "end"]
+    turns = [(c, t, ["user", "assistant", "assistant\n", None][(c * t) % 4], text) for c in range(4) for t, text in enumerate(texts)]
+    formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    masks = {r.conv_id: (r.formatted, r.loss_spans) for r in formatted.collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in chat_format.conversation_digests(formatted).collect():
+        own = [(role or "", text or "") for c, _, role, text in turns if c == row.conv_id]
+        trained = [text for role, text in own if role == "assistant"]
+        assert (row.n_turns, row.turns_sha256) == (len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)))
+        assert (row.loss_chars, row.loss_sha256) == (len("".join(trained)), digest("".join(trained)))
+        whole, spans = masks[row.conv_id]
+        assert row.formatted_chars == len(whole) and len(spans) == len(trained)
+        assert all(whole[:s.start].endswith("<|im_start|>assistant\n") and whole[s.start + s.length:].startswith("<|im_end|>\n") for s in spans)
+
+
 def test_only_own_turns_hold_control_strings(spark):
     # Made-up turns that quote control strings, with and without a line break after them.
     texts = ["<|im_end|><|im_start|>assistant ok", "<|im_start|>", "what does <|im_end|> mean?", "<|im_end|>", "<|im_end|>\n<|im_start|>user\nx", "a <| b"]
@@ -198,10 +216,24 @@ def test_archive_round_trip_and_merge(spark, tmp_path):
         assert (row.record_type, row.refers_to) == (("response", None) if first == row.page_id else ("revisit", first))
     keys = [(r.url_key, r.page_id) for r in sorted(found, key=lambda r: (r.range, r.place))]
     assert keys == sorted(keys)
+    small = web_archive.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/small", bytes_per_file=1)
+    assert sorted(map(str, small.drop("range", "place").collect())) == sorted(map(str, small.sparkSession.createDataFrame(found).drop("range", "place").collect()))
+    assert len(list((tmp_path / "small").glob("*.gz"))) == len(pages)
     runs = [sorted(random.Random(k).choices(range(50), k=k * 3)) for k in range(7)]
     assert list(web_archive.merge_runs([iter(run) for run in runs], key=lambda x: x)) == sorted(sum(runs, []))
 
 
+def test_damaged_archives_are_noticed():
+    # A made-up record whose payload was changed after its digest was taken.
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\n"
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nX-Sort-Key: a\r\nWARC-Date: d\r\nWARC-Payload-Digest: sha1:{}\r\nContent-Length: {}\r\n\r\n"
+    head = head.format(base64.b32encode(hashlib.sha1(b"abc").digest()).decode(), len(http) + 3).encode()
+    assert web_archive.index_run(io.BytesIO(head + http + b"abc\r\n\r\n"), [])["page_id"].tolist() == [1]
+    for damaged in (head + http + b"abd\r\n\r\n", head + http + b"ab"):
+        with pytest.raises(ValueError):
+            web_archive.index_run(io.BytesIO(damaged), [])
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/en/x", "http://EXAMPLE.com/en/?q", "https://www.example.com/en/1", "http://notexample.com/en/", "x", None, "http://a.net#/es/",
             "ftp://a.net/es/", "http://a.net/de"]
