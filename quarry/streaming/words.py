@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_words
-from quarry.streaming.runner import latest_rows, per_batch, read_batches, run_available
+from quarry.streaming.runner import latest_rows, per_batch, read_batches, run_available, run_folders
 from quarry.streaming.sources import BOOK_LINES_SCHEMA, file_stream
 
 
@@ -23,12 +25,11 @@ def running_word_count(spark: SparkSession, landing: str, out: str, files_per_ba
     return latest_rows(spark, f"{out}/batches", "word string, occurrences bigint", ["word"])
 
 
-def batch_word_count(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def batch_word_count(spark: SparkSession, landing: str | Sequence[str], out: str, files_per_batch: int = 1) -> DataFrame:
     """Word counts within each arriving book only; no state crosses batches."""
     def build(batch: DataFrame, _: int) -> DataFrame:
         words = batch.select("book_id", F.explode(whitespace_words(F.col("value"))).alias("word"))
         return words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
 
-    lines = file_stream(spark, landing, BOOK_LINES_SCHEMA, files_per_batch)
-    run_available(lines.writeStream.foreachBatch(per_batch(f"{out}/batches", build)), f"{out}/checkpoint")
+    run_folders(lambda folder: file_stream(spark, folder, BOOK_LINES_SCHEMA, files_per_batch), landing, out, build)
     return read_batches(spark, f"{out}/batches", "book_id bigint, word string, occurrences bigint")
