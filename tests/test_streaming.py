@@ -145,3 +145,17 @@ def test_dashboard_top_clients_with_folded_totals_and_a_repeated_batch(spark):
     report = S.read_batches(spark, f"{out}/reports", S.DASHBOARD_SCHEMA).filter("metric = 'TOP5CLIENTS'").collect()
     assert {r.file_name: r["items"] for r in report} == {
         f"f{i:02d}": [str(client) for client, _ in _ranked(FALLING[:i + 1])] for i in range(len(FALLING))}
+
+
+def test_per_file_reports_over_several_folders(spark):
+    folders, out = [tempfile.mkdtemp(prefix="landing-") for _ in range(3)], tempfile.mkdtemp(prefix="out-")
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    for i in range(5):
+        lines = [f"2026-03-02 10:00:00,{n},7,ABC,5,1.5,B" for n in range(i)]
+        _orders_file(folders[i % 2], f"f{i}", [*lines, "2026-03-02 10:00:00,9,7,XY,5,1.5,S"] if i else ["bad line"], 1_700_000_000 + i, t0)
+    _orders_file(folders[2], "g", ["bad line"], 1_700_000_000, t0)
+    for _ in range(2):  # the second run finds nothing new
+        rows = sorted(tuple(r) for r in S.batch_buys_per_symbol(spark, folders, out).collect())
+        assert rows == sorted((f"f{i}", *pair) for i in range(1, 5) for pair in (("ABC", i), ("XY", 0)))
+    batches = [name for _, names, _ in os.walk(f"{out}/batches") for name in names if name.startswith("batch=")]
+    assert len(batches) == 4
