@@ -159,3 +159,11 @@ def test_per_file_reports_over_several_folders(spark):
         assert rows == sorted((f"f{i}", *pair) for i in range(1, 5) for pair in (("ABC", i), ("XY", 0)))
     batches = [name for _, names, _ in os.walk(f"{out}/batches") for name in names if name.startswith("batch=")]
     assert len(batches) == 4
+
+
+def test_small_files_share_a_micro_batch_of_running_sums(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    _client_files(spark, landing, [[(1, n)] for n in range(40)])
+    top = S.running_top_clients(spark, landing, out).collect()
+    assert [tuple(row) for row in top] == [(1, 1, sum(range(40)))]
+    assert len(os.listdir(f"{out}/checkpoint/commits")) <= 4  # the log's own files included
