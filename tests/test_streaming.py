@@ -167,3 +167,17 @@ def test_small_files_share_a_micro_batch_of_running_sums(spark):
     top = S.running_top_clients(spark, landing, out).collect()
     assert [tuple(row) for row in top] == [(1, 1, sum(range(40)))]
     assert len(os.listdir(f"{out}/checkpoint/commits")) <= 4  # the log's own files included
+
+
+def test_running_word_count_keeps_few_state_stores(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    _land(landing, "book", {"book_id": [1], "line_no": pa.array([1], pa.int32()), "lang": ["en"], "value": ["a b a"]}, 1_700_000_000)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert sorted(map(tuple, W.running_word_count(spark, landing, out).collect())) == [("a", 2), ("b", 1)]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    stores = [name for name in os.listdir(f"{out}/checkpoint/state/0") if name.isdigit()]
+    assert len(stores) <= spark.sparkContext.defaultParallelism
