@@ -20,7 +20,7 @@ def product_stock(spark: SparkSession, landing: str, out: str, products: DataFra
     """
     lines = text_stream(spark, landing, PURCHASE_SCHEMA, "#", files_per_batch)
     daily = lines.groupBy("product_id", "tx_date").agg(F.sum("quantity").alias("units"))
-    run_available(daily.writeStream.outputMode("update").foreachBatch(per_batch(f"{out}/batches", lambda batch, _: batch)),
+    run_available(spark, daily.writeStream.outputMode("update").foreachBatch(per_batch(f"{out}/batches", lambda batch, _: batch)),
                   f"{out}/checkpoint")
     daily = latest_rows(spark, f"{out}/batches", "product_id bigint, tx_date date, units bigint", ["product_id", "tx_date"])
     so_far = F.sum("units").over(Window.partitionBy("product_id").orderBy("tx_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_words
-from quarry.streaming.runner import latest_rows, one_state_store_per_core, per_batch, read_batches, run_available, run_folders
+from quarry.streaming.runner import latest_rows, per_batch, read_batches, run_available, run_folders
 from quarry.streaming.sources import BOOK_LINES_SCHEMA, file_stream
 
 
@@ -21,8 +21,7 @@ def running_word_count(spark: SparkSession, landing: str, out: str, files_per_ba
     words = lines.select(F.explode(whitespace_words(F.col("value"))).alias("word")).filter(F.col("word").startswith(prefix))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     store = per_batch(f"{out}/batches", lambda batch, _: batch, skip_empty=False)
-    with one_state_store_per_core(spark):
-        run_available(counts.writeStream.outputMode("update").foreachBatch(store), f"{out}/checkpoint")
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(store), f"{out}/checkpoint")
     return latest_rows(spark, f"{out}/batches", "word string, occurrences bigint", ["word"])
 
 

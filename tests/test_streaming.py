@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quarry.streaming import orders as S
+from quarry.streaming import weblogs as L
 from quarry.streaming import words as W
 
 
@@ -181,3 +182,19 @@ def test_running_word_count_keeps_few_state_stores(spark):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     stores = [name for name in os.listdir(f"{out}/checkpoint/state/0") if name.isdigit()]
     assert len(stores) <= spark.sparkContext.defaultParallelism
+
+
+def test_sliding_counts_keep_few_state_stores(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    # A made-up request.
+    line = '10.0.0.1 - - [02/Mar/2026:00:03:18 +0000] "GET /a HTTP/1.1" 200 5'
+    _land(landing, "a", {"file_name": ["a"], "line_no": pa.array([1], pa.int32()), "line": [line]}, 1_700_000_000)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert [r.request_count for r in L.sliding_request_counts(spark, landing, out).collect()] == [1] * 6
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    stores = [name for name in os.listdir(f"{out}/checkpoint/state/0") if name.isdigit()]
+    assert len(stores) <= spark.sparkContext.defaultParallelism
