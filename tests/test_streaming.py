@@ -148,6 +148,23 @@ def test_dashboard_top_clients_with_folded_totals_and_a_repeated_batch(spark):
         f"f{i:02d}": [str(client) for client, _ in _ranked(FALLING[:i + 1])] for i in range(len(FALLING))}
 
 
+def test_dashboard_takes_few_jobs_and_keeps_the_latest_time(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="out-")
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+    # Made-up orders; the last file is late, and its first line older than the last hour.
+    files = [["10:30:00,1,7,OLD,9,1.5,B"], ["12:00:00,2,7,NEW,5,1.5,S"], ["11:00:00,3,8,OLD,9,1.5,B", "11:00:01,4,8,LATE,7,1.5,B"]]
+    board = S.MarketDashboard(spark, out)
+    for i, lines in enumerate(files):
+        _orders_file(landing, f"f{i}", [f"2026-03-02 {line}" for line in lines], 1_700_000_000 + i, t0)
+        spark.sparkContext.setJobGroup(f"{out}-{i}", "dashboard")
+        board(S.with_order_fields(spark.read.schema(S.ORDER_FEED_SCHEMA).parquet(f"{landing}/f{i}.parquet")).filter("valid"), i)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{out}-2"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    report = S.read_batches(spark, f"{out}/reports", S.DASHBOARD_SCHEMA).filter("metric = 'TOP5STOCKS'").collect()
+    assert {r.file_name: r["items"] for r in report} == {"f0": ["OLD"], "f1": ["NEW"], "f2": ["LATE", "NEW"]}
+    assert 0 < jobs <= 12
+
+
 def test_per_file_reports_over_several_folders(spark):
     folders, out = [tempfile.mkdtemp(prefix="landing-") for _ in range(3)], tempfile.mkdtemp(prefix="out-")
     t0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
